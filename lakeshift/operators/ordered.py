@@ -10,6 +10,12 @@ summaries of a key's earlier chunks are folded (a window over at most one row pe
 joined back as the value carried into the chunk. The result equals a window over the whole
 key, for any associative, idempotent aggregate: max and min (over structs too, which gives
 "latest row" and as-of lookups).
+
+The chunk of a row is the id of the range partition it lands in, and the range bounds come
+from a sample of the input. Two evaluations of the range exchange could sample different
+bounds, so the locally scanned rows are checkpointed (to the shared checkpoint folder) before
+the summaries are taken from them: both branches then read the same chunk assignment, and the
+lineage is cut, so a lost executor costs a re-read, not a re-sampled recomputation.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshift.session import checkpoint_root
+
 _CHUNK = "_scan_chunk"
 _LOCAL = "_scan_local"
 _TOTAL = "_scan_total"
@@ -62,8 +70,10 @@ def prefix_aggregate(
     frame_end = Window.currentRow if inclusive else -1
     local_window = Window.partitionBy(*keys, _CHUNK).orderBy(*within).rowsBetween(Window.unboundedPreceding, frame_end)
     local = ranged.withColumn(_LOCAL, aggregate("_scan_value").over(local_window))
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
 
-    totals = ranged.groupBy(*keys, _CHUNK).agg(aggregate("_scan_value").alias(_TOTAL))
+    totals = local.groupBy(*keys, _CHUNK).agg(aggregate("_scan_value").alias(_TOTAL))
     carry_window = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, _CHUNK, aggregate(_TOTAL).over(carry_window).alias(_CARRY))
 

@@ -218,3 +218,37 @@ def write_csv_default_job(spark: SparkSession, root: str) -> DataFrame:
 def csv_lossless_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     """Export people as lossless CSV and read it back unchanged."""
     return export_csv(_people(spark, root), work_dir(spark, "people-csv"))
+
+
+# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# Independent statements of what each job returns, used by the tests to check the jobs.
+
+_MOST_FREQUENT_NAME = """
+(SELECT name FROM people WHERE name IS NOT NULL GROUP BY name ORDER BY count(*) DESC, name LIMIT 1)
+"""
+
+PEOPLE_SQL = "SELECT * FROM people"
+
+COUNT_PEOPLE_SQL = "SELECT count(*) AS total_rows FROM people"
+
+MOST_FREQUENT_NAME_ROWS_SQL = f"SELECT * FROM people WHERE name = {_MOST_FREQUENT_NAME}"
+
+COUNT_MATCHING_RECORDS_SQL = f"SELECT count(*) AS matches FROM people WHERE name = {_MOST_FREQUENT_NAME}"
+
+FETCH_RECORDS_FOR_NAMES_SQL = """
+SELECT * FROM people WHERE name IN (
+  SELECT name FROM people WHERE name IS NOT NULL GROUP BY name ORDER BY count(*) DESC, name LIMIT 1000)
+"""
+
+PREVIEW_MATCHES_SQL = f"""
+SELECT * FROM people WHERE name = {_MOST_FREQUENT_NAME}
+ORDER BY person_id, loaded_at, source_path LIMIT 20
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM app_specs ORDER BY app_uid LIMIT 20"
+
+DEDUPE_PEOPLE_RECORDS_SQL = """
+SELECT person_id, name, age, city, source_format, source_path, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY loaded_at DESC, source_path DESC) AS rn
+  FROM people) WHERE rn = 1
+"""

@@ -295,3 +295,94 @@ def late_status_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def state_intervals_job(spark: SparkSession, root: str) -> DataFrame:
     return state_intervals(_status(spark, root))
+
+
+# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# Independent statements of what each job returns, used by the tests to check the jobs.
+
+_LATEST_APP_ROWS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY namespace, name ORDER BY observed_at DESC, seq DESC) AS rn
+  FROM app_status) WHERE rn = 1
+"""
+
+_VERDICT_CASE = """CASE WHEN state = 'COMPLETED' THEN 'succeeded'
+     WHEN state IN ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED') THEN 'failed'
+     ELSE 'pending' END"""
+
+COUNT_STATUS_ROWS_SQL = "SELECT count(*) AS total_rows FROM app_status"
+
+LATEST_APP_STATE_SQL = f"""
+SELECT namespace, name, state, observed_at, seq, app_uid FROM ({_LATEST_APP_ROWS})
+"""
+
+CLASSIFY_APP_RUNS_SQL = f"""
+SELECT namespace, name, state, {_VERDICT_CASE} AS verdict FROM ({_LATEST_APP_ROWS})
+"""
+
+CLASSIFY_RUNS_PER_INSTANCE_SQL = f"""
+SELECT app_uid, state, {_VERDICT_CASE} AS verdict FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_uid ORDER BY observed_at DESC, seq DESC) AS rn
+  FROM app_status WHERE app_uid IS NOT NULL) WHERE rn = 1
+"""
+
+RUN_VERDICT_SUMMARY_SQL = f"""
+SELECT namespace, verdict, count(*) AS apps FROM ({CLASSIFY_APP_RUNS_SQL}) GROUP BY namespace, verdict
+"""
+
+STUCK_RUNS_SQL = f"""
+SELECT namespace, name, state, observed_at AS last_seen FROM ({_LATEST_APP_ROWS})
+WHERE {_VERDICT_CASE} = 'pending'
+  AND observed_at < (SELECT max(observed_at) FROM app_status) - INTERVAL 3600 SECOND
+"""
+
+TIME_TO_COMPLETION_SQL = """
+SELECT app_uid, first_seen, completed_at,
+       (epoch_us(completed_at) - epoch_us(first_seen)) / 1e6 AS seconds
+FROM (SELECT app_uid, min(observed_at) AS first_seen,
+             min(observed_at) FILTER (WHERE state = 'COMPLETED') AS completed_at
+      FROM app_status WHERE app_uid IS NOT NULL GROUP BY app_uid)
+"""
+
+FAILURE_REASONS_SQL = """
+WITH errors AS (
+  SELECT DISTINCT seq, namespace, name, split_part(error_message, chr(10), 1) AS reason
+  FROM app_status WHERE error_message IS NOT NULL)
+SELECT reason, count(DISTINCT seq) AS observations, count(DISTINCT (namespace, name)) AS apps
+FROM errors GROUP BY reason
+"""
+
+DEDUPE_STATUS_ROWS_SQL = "SELECT DISTINCT * FROM app_status"
+
+VALIDATE_STATUS_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN state IS NULL OR state = '' THEN 'missing_state'
+                 WHEN state NOT IN ('NEW', 'SUBMITTED', 'RUNNING', 'PENDING', 'COMPLETED', 'FAILED',
+                                    'SUBMISSION_FAILED', 'PENDING_RERUN', 'INVALIDATING', 'SUCCEEDING',
+                                    'FAILING', 'UNKNOWN') THEN 'unknown_state' END AS reason
+  FROM app_status) WHERE reason IS NOT NULL
+"""
+
+LATE_STATUS_ROWS_SQL = """
+WITH obs AS (SELECT DISTINCT namespace, name, seq, observed_at, received_at FROM app_status)
+SELECT a.seq, a.namespace, a.name, a.observed_at, a.received_at,
+       (epoch_us(a.received_at) - epoch_us(a.observed_at)) / 1e6 AS lag_seconds
+FROM obs a
+WHERE EXISTS (SELECT 1 FROM obs b
+              WHERE b.namespace = a.namespace AND b.name = a.name
+                AND (b.observed_at > a.observed_at OR (b.observed_at = a.observed_at AND b.seq > a.seq))
+                AND b.received_at < a.received_at)
+"""
+
+STATE_INTERVALS_SQL = """
+WITH obs AS (SELECT DISTINCT app_uid, seq, observed_at, state FROM app_status WHERE app_uid IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(state) OVER w IS DISTINCT FROM state THEN 1 ELSE 0 END AS starts
+  FROM obs WINDOW w AS (PARTITION BY app_uid ORDER BY observed_at, seq)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY app_uid ORDER BY observed_at, seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked)
+SELECT app_uid, first(seq ORDER BY observed_at, seq) AS first_seq, first(state) AS state,
+       min(observed_at) AS started_at, max(observed_at) AS ended_at, count(*) AS observations
+FROM numbered GROUP BY app_uid, run
+"""

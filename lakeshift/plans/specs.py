@@ -215,3 +215,111 @@ def spec_name_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def spec_version_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
     return spec_version_mismatch(_specs(spark, root))
+
+
+# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# Independent statements of what each job returns, used by the tests to check the jobs.
+
+_INSTANCE_STATE = """
+SELECT app_uid, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_uid ORDER BY observed_at DESC, seq DESC) AS rn
+  FROM app_status WHERE app_uid IS NOT NULL) WHERE rn = 1
+"""
+
+OUTCOME_BY_IMAGE_SQL = f"""
+WITH judged AS (
+  SELECT s.image, s.spark_version,
+         CASE WHEN i.state = 'COMPLETED' THEN 'succeeded'
+              WHEN i.state IN ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED') THEN 'failed'
+              ELSE 'pending' END AS verdict
+  FROM app_specs s LEFT JOIN ({_INSTANCE_STATE}) i ON i.app_uid = s.app_uid)
+SELECT image, spark_version, count(*) AS runs,
+       count(*) FILTER (WHERE verdict = 'succeeded') AS succeeded,
+       count(*) FILTER (WHERE verdict = 'failed') AS failed,
+       count(*) FILTER (WHERE verdict = 'pending') AS pending
+FROM judged GROUP BY image, spark_version
+"""
+
+RESTART_BUDGET_CHECK_SQL = """
+WITH attempts AS (
+  SELECT app_uid, max(execution_attempts) AS attempts FROM app_status
+  WHERE app_uid IS NOT NULL GROUP BY app_uid),
+budget AS (
+  SELECT s.app_uid, greatest(coalesce(a.attempts - 1, 0), 0)::INTEGER AS retries_used,
+         (CASE WHEN s.restart_policy.type = 'OnFailure' THEN s.restart_policy.on_failure_retries
+               WHEN s.restart_policy.type = 'Never' THEN 0 END)::INTEGER AS allowed_retries
+  FROM app_specs s LEFT JOIN attempts a ON a.app_uid = s.app_uid)
+SELECT app_uid, retries_used, allowed_retries, retries_used > allowed_retries AS over_budget FROM budget
+"""
+
+REUSED_APP_NAMES_SQL = """
+SELECT namespace, name, count(*) AS submissions, min(submitted_at) AS first_submitted,
+       max(submitted_at) AS last_submitted
+FROM app_specs GROUP BY namespace, name HAVING count(*) > 1
+"""
+
+_MIB = """(CASE WHEN regexp_full_match(lower(regexp_replace({m}, '^\\s+|\\s+$', '', 'g')), '[0-9]+(([kmgt])b?)?')
+  THEN CAST(regexp_extract(lower(regexp_replace({m}, '^\\s+|\\s+$', '', 'g')), '^[0-9]+') AS DOUBLE)
+       * CASE regexp_extract(lower(regexp_replace({m}, '^\\s+|\\s+$', '', 'g')), '[0-9]+([kmgt])', 1)
+           WHEN 'k' THEN 1.0 / 1024 WHEN 'g' THEN 1024.0 WHEN 't' THEN 1048576.0 ELSE 1.0 END END)"""
+
+SPEC_RESOURCE_REQUESTS_SQL = f"""
+SELECT app_uid,
+       {_MIB.format(m="driver.memory")} AS driver_memory_mib,
+       {_MIB.format(m="executor.memory")} AS executor_memory_mib,
+       driver.cores::BIGINT + executor.cores::BIGINT * executor.instances::BIGINT AS total_cores,
+       {_MIB.format(m="driver.memory")} + {_MIB.format(m="executor.memory")} * executor.instances AS total_memory_mib
+FROM app_specs
+"""
+
+SPEC_INLINE_SECRETS_SQL = """
+WITH entries AS (SELECT app_uid, namespace, name, unnest(spark_conf) AS e FROM app_specs)
+SELECT DISTINCT app_uid, e.key AS conf_key, namespace, name,
+       substr(e.key, strpos(e.key, 'fs.azure.account.key.') + 21,
+              greatest(length(e.key) - 22 - (strpos(e.key, 'fs.azure.account.key.') + 21) + 1, 0)) AS account
+FROM entries
+WHERE contains(e.key, 'fs.azure.account.key.') AND ends_with(e.key, '.blob.core.windows.net')
+  AND e.value IS NOT NULL AND e.value <> ''
+"""
+
+REDACT_SPEC_SECRETS_SQL = """
+SELECT * REPLACE (
+  list_transform(spark_conf, lambda e: CASE WHEN e IS NULL THEN NULL
+    ELSE {'key': e.key, 'value': CASE WHEN contains(e.key, 'fs.azure.account.key.') AND e.value IS NOT NULL
+                                      THEN '***' ELSE e.value END} END) AS spark_conf)
+FROM app_specs
+"""
+
+_URI = "'^(wasb|wasbs|abfs|abfss)://([^/@.]+)@([^/@.]+)\\.([^/]*)(/(.*))?$'"
+
+SPEC_STORAGE_URIS_SQL = f"""
+WITH v AS (
+  SELECT app_uid, 'main_application_file' AS source, 0 AS position, main_application_file AS value FROM app_specs
+  UNION ALL
+  SELECT app_uid, 'arguments', i - 1, arguments[i] FROM app_specs, range(1, len(arguments) + 1) r(i)
+  UNION ALL
+  SELECT app_uid, 'spark_conf', i - 1, spark_conf[i].value FROM app_specs, range(1, len(spark_conf) + 1) r(i))
+SELECT app_uid, source, position::INTEGER AS position,
+       regexp_extract(value, {_URI}, 1, 's') AS scheme,
+       regexp_extract(value, {_URI}, 2, 's') AS container,
+       regexp_extract(value, {_URI}, 3, 's') AS account,
+       regexp_extract(value, {_URI}, 4, 's') AS host,
+       regexp_extract(value, {_URI}, 6, 's') AS path
+FROM v WHERE regexp_full_match(value, {_URI}, 's')
+"""
+
+SPEC_NAME_VIOLATIONS_SQL = """
+SELECT app_uid, namespace, name,
+       CASE WHEN contains(name, '_') THEN 'underscore' WHEN length(name) > 63 THEN 'too_long' ELSE 'invalid' END AS reason
+FROM app_specs
+WHERE NOT (regexp_full_match(name, '[a-z0-9]([a-z0-9-]*[a-z0-9])?') AND length(name) <= 63)
+"""
+
+SPEC_VERSION_MISMATCH_SQL = """
+WITH v AS (
+  SELECT app_uid, image, spark_version,
+         regexp_extract(regexp_extract(image, ':([^:/]*)$', 1), '^([0-9]+\\.[0-9]+\\.[0-9]+)', 1) AS image_version
+  FROM app_specs WHERE image IS NOT NULL)
+SELECT app_uid, image, image_version, spark_version FROM v
+WHERE image_version <> '' AND (spark_version IS NULL OR spark_version <> image_version)
+"""

@@ -265,3 +265,96 @@ def await_app_outcome_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return sensor_outcome_summary(*_tables(spark, root))
+
+
+# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# Independent statements of what each job returns, used by the tests to check the jobs.
+
+_LATEST_STATE = """
+SELECT namespace, name, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY namespace, name ORDER BY observed_at DESC, seq DESC) AS rn
+  FROM app_status) WHERE rn = 1
+"""
+
+MATCH_WATCH_PREFIXES_SQL = f"""
+WITH prefixes AS (SELECT DISTINCT namespace, target AS prefix FROM watches WHERE match_mode = 'prefix'),
+names AS (SELECT DISTINCT namespace, name FROM app_status),
+firsts AS (
+  SELECT p.namespace, p.prefix, min(n.name) AS name
+  FROM prefixes p JOIN names n ON n.namespace = p.namespace AND starts_with(n.name, p.prefix)
+  GROUP BY p.namespace, p.prefix)
+SELECT p.namespace, p.prefix, f.name, l.state, coalesce(l.state = 'COMPLETED', false) AS is_complete
+FROM prefixes p
+LEFT JOIN firsts f ON f.namespace = p.namespace AND f.prefix = p.prefix
+LEFT JOIN ({_LATEST_STATE}) l ON l.namespace = p.namespace AND l.name = f.name
+"""
+
+MATCH_EXACT_WATCHES_SQL = f"""
+WITH targets AS (SELECT DISTINCT namespace, target FROM watches WHERE match_mode = 'exact')
+SELECT t.namespace, t.target AS app_name, l.state,
+       CASE WHEN l.name IS NULL THEN 'not_found'
+            WHEN l.state = 'COMPLETED' THEN 'succeeded'
+            WHEN l.state IN ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED') THEN 'failed'
+            ELSE 'pending' END AS decision
+FROM targets t LEFT JOIN ({_LATEST_STATE}) l ON l.namespace = t.namespace AND l.name = t.target
+"""
+
+UNMATCHED_WATCHES_SQL = """
+SELECT watch_id, dag_id, namespace, match_mode, target FROM watches w
+WHERE NOT EXISTS (
+  SELECT 1 FROM app_status s
+  WHERE s.namespace = w.namespace
+    AND ((w.match_mode = 'exact' AND s.name = w.target)
+      OR (w.match_mode = 'prefix' AND starts_with(s.name, w.target))))
+"""
+
+AWAIT_APP_OUTCOME_SQL = """
+WITH polls AS (
+  SELECT w.watch_id, w.namespace, w.match_mode, w.target, r.k,
+         w.started_at + to_seconds(r.k * w.poke_interval_s) AS poll_at
+  FROM watches w,
+       range(0, CASE WHEN w.poke_interval_s > 0 THEN floor(w.timeout_s / w.poke_interval_s)::BIGINT ELSE 0 END + 1) r(k)
+  WHERE w.timeout_s >= 0),
+first_seen AS (SELECT namespace, name, min(observed_at) AS first_seen FROM app_status GROUP BY namespace, name),
+followed AS (
+  SELECT p.*,
+         CASE WHEN p.match_mode = 'exact' THEN
+                (SELECT min(f.name) FROM first_seen f
+                 WHERE f.namespace = p.namespace AND f.name = p.target AND f.first_seen <= p.poll_at)
+              WHEN p.match_mode = 'prefix' THEN
+                (SELECT min(f.name) FROM first_seen f
+                 WHERE f.namespace = p.namespace AND starts_with(f.name, p.target) AND f.first_seen <= p.poll_at)
+         END AS app_name
+  FROM polls p),
+effective AS (
+  SELECT namespace, name, observed_at, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY namespace, name, observed_at ORDER BY seq DESC) AS rn
+    FROM app_status) WHERE rn = 1),
+judged AS (
+  SELECT f.watch_id, f.k, f.poll_at, f.app_name, e.state,
+         f.app_name IS NOT NULL AND (e.state = 'COMPLETED'
+           OR (f.match_mode = 'exact' AND e.state IN ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED'))) AS decides
+  FROM followed f ASOF LEFT JOIN effective e
+    ON e.namespace = f.namespace AND e.name = f.app_name AND f.poll_at >= e.observed_at),
+bounds AS (
+  SELECT watch_id, min(k) FILTER (WHERE decides) AS first_k, max(k) AS last_k FROM judged GROUP BY watch_id)
+SELECT w.watch_id,
+       CASE WHEN b.first_k IS NULL THEN 'timed_out' WHEN d.state = 'COMPLETED' THEN 'succeeded' ELSE 'failed' END AS verdict,
+       d.poll_at AS decided_at,
+       CASE WHEN b.first_k IS NULL THEN l.app_name ELSE d.app_name END AS app_name,
+       CASE WHEN b.first_k IS NULL THEN l.state ELSE d.state END AS state
+FROM watches w
+LEFT JOIN bounds b ON b.watch_id = w.watch_id
+LEFT JOIN judged d ON d.watch_id = w.watch_id AND d.k = b.first_k
+LEFT JOIN judged l ON l.watch_id = w.watch_id AND l.k = b.last_k
+"""
+
+SENSOR_OUTCOME_SUMMARY_SQL = f"""
+WITH outcome AS ({AWAIT_APP_OUTCOME_SQL})
+SELECT w.dag_id, w.match_mode, count(*) AS watches,
+       count(*) FILTER (WHERE o.verdict = 'succeeded') AS succeeded,
+       count(*) FILTER (WHERE o.verdict = 'failed') AS failed,
+       count(*) FILTER (WHERE o.verdict = 'timed_out') AS timed_out
+FROM watches w JOIN outcome o ON o.watch_id = w.watch_id
+GROUP BY w.dag_id, w.match_mode
+"""

@@ -1,0 +1,35 @@
+"""Structured Streaming versions of the dataset and status jobs.
+
+Each `start_*` function builds a streaming query over files landing in a folder and starts it
+with a given trigger (by default: process what is available, then stop). Progress lives in the
+checkpoint folder, so a stopped query resumes where it left off: file sources remember which
+files they took, stateful operators keep their state in the state store, and sinks are either
+Spark's file sink (exactly-once through its commit log) or versioned snapshot tables written
+once per micro-batch epoch, which a replayed epoch rewrites identically.
+"""
+
+from lakeshift.streaming.jobs import (
+    read_snapshot,
+    start_classify_runs,
+    start_completions_per_hour,
+    start_dedupe_status,
+    start_export_csv,
+    start_fetch_records,
+    start_latest_state_upsert,
+    start_running_count,
+    start_validate_status,
+    start_watched_history,
+)
+
+__all__ = [
+    "read_snapshot",
+    "start_classify_runs",
+    "start_completions_per_hour",
+    "start_dedupe_status",
+    "start_export_csv",
+    "start_fetch_records",
+    "start_latest_state_upsert",
+    "start_running_count",
+    "start_validate_status",
+    "start_watched_history",
+]
