@@ -247,8 +247,13 @@ ORDER BY person_id, loaded_at, source_path LIMIT 20
 
 PREVIEW_ROWS_SQL = "SELECT * FROM app_specs ORDER BY app_uid LIMIT 20"
 
+# Rows tied on (loaded_at, source_path) are interchangeable; the job keeps the greatest of the
+# remaining columns (nulls lowest), and so does this statement, to compare exactly.
 DEDUPE_PEOPLE_RECORDS_SQL = """
 SELECT person_id, name, age, city, source_format, source_path, loaded_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY loaded_at DESC, source_path DESC) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY person_id
+    ORDER BY loaded_at DESC, source_path DESC,
+             name DESC NULLS LAST, age DESC NULLS LAST, city DESC NULLS LAST, source_format DESC NULLS LAST) AS rn
   FROM people) WHERE rn = 1
 """
