@@ -54,7 +54,8 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="lakeshift-test-")
 
 
-# Person rows with the awkward values CSV and equality filters must handle.
+# Person rows with the awkward values CSV and equality filters must handle; rows 9 and 11
+# spell the same name in composed (NFC) and decomposed (NFD) form.
 PEOPLE_EDGE = [
     (1, "Alice", 34),
     (2, "alice", 1),
@@ -64,9 +65,9 @@ PEOPLE_EDGE = [
     (6, "Alice", None),
     (7, 'a,"b"', 5),
     (8, "x\ny", 6),
-    (9, "Zoë", 7),
+    (9, "Zo\u00eb", 7),
     (10, "back\\slash", 8),
-    (11, "Zoë", 9),
+    (11, "Zoe\u0308", 9),
     (12, "\tAlice", 10),
 ]
 PEOPLE_EDGE_SCHEMA = "id bigint, name string, age bigint"
