@@ -28,6 +28,7 @@ from lakeshift.operators.basic import (
 from lakeshift.operators.keyed import latest_per_key
 from lakeshift.sources.csv import read_csv_lossless, write_csv, write_csv_lossless
 from lakeshift.sources.files import read_orc, read_orc_tree, read_parquet
+from lakeshift.sources.literal import from_rows
 from lakeshift.sources.object_store import authenticate_from_env
 from lakeshift.session import load_table, table_path, work_dir
 
@@ -105,6 +106,19 @@ def export_dataset_csv(spark: SparkSession, source: str, target: str, fmt: str =
     return export_csv(reader(spark, source), target)
 
 
+def export_rows(spark: SparkSession, rows: Sequence[Sequence], schema, path: str, show: bool = False) -> DataFrame:
+    """Make a small table from literal rows and export it as default CSV text into `path`.
+
+    The target's earlier contents are replaced (comma-separated, no header, a folder of part
+    files). With `show`, the table is printed to the driver log first. Returns the table.
+    """
+    table = from_rows(spark, rows, schema)
+    if show:
+        table.show()
+    write_csv(table, path)
+    return table
+
+
 @dataclass(frozen=True)
 class DatasetFolder:
     """A dataset folder to count: its label, path, file format, and for CSV the schema."""

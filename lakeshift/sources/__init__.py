@@ -22,6 +22,7 @@ from lakeshift.sources.object_store import (
     MissingCredentialsError,
     account_key_property,
     authenticate_from_env,
+    blob_path,
     container_uri,
 )
 
@@ -34,6 +35,7 @@ __all__ = [
     "account_key_property",
     "assert_not_input_of",
     "authenticate_from_env",
+    "blob_path",
     "container_uri",
     "from_rows",
     "read_csv_lossless",

@@ -49,3 +49,15 @@ def authenticate_from_env(spark: SparkSession, env: Mapping[str, str] | None = N
         raise MissingCredentialsError(f"storage credentials not set: {', '.join(missing)}")
     spark.conf.set(account_key_property(account), key)
     return account
+
+
+def blob_path(spark: SparkSession, container: str, path: str = "", account: str | None = None,
+              env: Mapping[str, str] | None = None) -> str:
+    """Address of `path` in a key-protected container, ready for a scan or an export.
+
+    With no account given, the account name and key are taken from the environment and the
+    session is authenticated (see `authenticate_from_env`).
+    """
+    if account is None:
+        account = authenticate_from_env(spark, env)
+    return container_uri(container, account, path)

@@ -80,3 +80,12 @@ def test_count_each_dataset_in_one_job(spark, people_edge, scratch):
     got = dict(map(tuple, datasets.count_each_dataset(spark, folders).collect()))
     assert got == {"orc": 4, "parquet": 5, "csv": 3}
     assert read_csv_lossless(spark, f"{scratch}/csv", people_edge.schema).count() == 3
+
+
+def test_export_rows_seeds_and_writes_default_csv(spark, scratch):
+    people = [("Alice", 34), ("Bob", 45), ("Cathy", 29)]
+    datasets.export_rows(spark, [("old", 1)], ["name", "age"], f"{scratch}/seed")
+    table = datasets.export_rows(spark, people, ["name", "age"], f"{scratch}/seed")
+    assert table.dtypes == [("name", "string"), ("age", "bigint")]
+    lines = sorted(spark.read.text(f"{scratch}/seed").collect())
+    assert [r.value for r in lines] == ["Alice,34", "Bob,45", "Cathy,29"]

@@ -15,6 +15,7 @@ from lakeshift.sources import (
     SelfOverwriteError,
     account_key_property,
     authenticate_from_env,
+    blob_path,
     container_uri,
     from_rows,
     read_csv_lossless,
@@ -143,3 +144,13 @@ def test_authentication_reads_env_and_never_reveals_the_key(spark):
     account = authenticate_from_env(spark, {"AZURE_STORAGE_ACCOUNT_NAME": "acct", "AZURE_STORAGE_ACCOUNT_KEY": fake_key})
     assert account == "acct"
     assert spark.conf.get(account_key_property("acct")) == fake_key
+
+
+def test_blob_path_takes_the_account_from_the_environment(spark):
+    # A made-up key for the test; it is not a real credential.
+    env = {"AZURE_STORAGE_ACCOUNT_NAME": "envacct", "AZURE_STORAGE_ACCOUNT_KEY": "dGVzdC1vbmx5"}
+    assert blob_path(spark, "data", "people/", env=env) == "wasbs://data@envacct.blob.core.windows.net/people/"
+    assert spark.conf.get(account_key_property("envacct")) == "dGVzdC1vbmx5"
+    assert blob_path(spark, "data", "x", account="given") == "wasbs://data@given.blob.core.windows.net/x"
+    with pytest.raises(MissingCredentialsError):
+        blob_path(spark, "data", env={})
