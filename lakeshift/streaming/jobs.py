@@ -210,11 +210,16 @@ def start_completions_per_hour(spark: SparkSession, source: str, schema: StructT
     return _trigger(writer, available_now, interval).start()
 
 
+def utc_hour(ts) -> F.Column:
+    """Start of the UTC hour containing `ts`, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def completions_per_hour(first_completions: DataFrame) -> DataFrame:
     """Count instances per namespace and UTC hour of their first completion."""
-    return first_completions.groupBy(
-        "namespace", F.date_trunc("hour", F.col("completed_at")).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("completions"))
+    return first_completions.groupBy("namespace", utc_hour(F.col("completed_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("completions")
+    )
 
 
 def start_watched_history(spark: SparkSession, source: str, schema: StructType, watches: DataFrame, target: str,

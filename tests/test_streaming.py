@@ -114,3 +114,19 @@ def test_file_streams_count_fetch_and_export_exactly_once(spark, people_edge, sc
     assert sorted(r.id for r in spark.read.parquet(fetched).collect()) == [1, 6]
     back = read_csv_lossless(spark, exported, people_edge.schema)
     assert back.exceptAll(people_edge).count() == 0 and people_edge.exceptAll(back).count() == 0
+
+
+def test_completion_hours_are_utc_in_any_session_time_zone(spark):
+    first = spark.createDataFrame(
+        [("ns", dt.datetime(2024, 2, 1, 9, 59, 59)), ("ns", dt.datetime(2024, 2, 1, 10, 0, 0))],
+        "namespace string, completed_at timestamp",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = sorted((r.hour, r.completions) for r in completions_per_hour(first).collect())
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(r[0] for r in spark.createDataFrame(hours, "hour timestamp, n long").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(hours) == 2 and [h.minute for h in utc] == [0, 0]
