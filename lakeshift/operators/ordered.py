@@ -13,9 +13,10 @@ key, for any associative, idempotent aggregate: max and min (over structs too, w
 
 The chunk of a row is the id of the range partition it lands in, and the range bounds come
 from a sample of the input. Two evaluations of the range exchange could sample different
-bounds, so the locally scanned rows are checkpointed (to the shared checkpoint folder) before
-the summaries are taken from them: both branches then read the same chunk assignment, and the
-lineage is cut, so a lost executor costs a re-read, not a re-sampled recomputation.
+bounds, so the locally scanned rows are written once as a Parquet table in the shared
+checkpoint folder before the summaries are taken from them: both branches then read the same
+chunk assignment, the scan runs once, and the lineage is cut, so a lost executor costs a
+re-read, not a re-sampled recomputation.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshift.session import checkpoint_root
+from lakeshift.session import work_dir
 
 _CHUNK = "_scan_chunk"
 _LOCAL = "_scan_local"
@@ -70,8 +71,9 @@ def prefix_aggregate(
     frame_end = Window.currentRow if inclusive else -1
     local_window = Window.partitionBy(*keys, _CHUNK).orderBy(*within).rowsBetween(Window.unboundedPreceding, frame_end)
     local = ranged.withColumn(_LOCAL, aggregate("_scan_value").over(local_window))
-    checkpoint_root(spark)
-    local = local.checkpoint(eager=True)
+    fixed = work_dir(spark, "ordered-scan")
+    local.write.parquet(fixed)
+    local = spark.read.parquet(fixed)
 
     totals = local.groupBy(*keys, _CHUNK).agg(aggregate("_scan_value").alias(_TOTAL))
     carry_window = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
