@@ -21,6 +21,7 @@ from lakeshift.functions.specs import (
 )
 from lakeshift.functions.states import verdict
 from lakeshift.operators.keyed import latest_per_key
+from lakeshift.operators.ordered import prefix_aggregate
 from lakeshift.session import load_table, work_dir
 
 MASK = "***"
@@ -167,6 +168,49 @@ def spec_version_mismatch(specs: DataFrame) -> DataFrame:
     return versions.where(F.col("image_version").isNotNull() & differs)
 
 
+def spec_changes(specs: DataFrame, status: DataFrame) -> DataFrame:
+    """Submissions whose image or spark_version differs from the previous submission of the same application.
+
+    Submissions of one (namespace, name) are ordered by (submitted_at, app_uid); each one's
+    predecessor comes from the skew-safe ordered scan, so a name resubmitted thousands of
+    times is not one task. Both runs' current verdicts are attached (no status: pending),
+    which shows whether an upgrade broke a job that used to succeed.
+    """
+    submissions = specs.select("namespace", "name", "app_uid", "submitted_at", "image", "spark_version")
+    scanned = prefix_aggregate(
+        submissions,
+        keys=["namespace", "name"],
+        order=[F.col("submitted_at").asc(), F.col("app_uid").asc()],
+        value=F.struct("submitted_at", "app_uid", "image", "spark_version"),
+        how="max",
+        inclusive=False,
+        out="previous",
+    )
+    same = F.col("previous.image").eqNullSafe(F.col("image")) & F.col("previous.spark_version").eqNullSafe(
+        F.col("spark_version")
+    )
+    changed = scanned.where(F.col("previous").isNotNull() & ~same)
+    states = current_state_per_instance(status)
+    now = states.select("app_uid", verdict("state").alias("verdict"))
+    before = states.select(F.col("app_uid").alias("previous_app_uid"), verdict("state").alias("previous_verdict"))
+    joined = changed.withColumn("previous_app_uid", F.col("previous.app_uid")).join(now, "app_uid", "left").join(
+        before, "previous_app_uid", "left"
+    )
+    return joined.select(
+        "namespace",
+        "name",
+        "app_uid",
+        "submitted_at",
+        "previous_app_uid",
+        F.col("previous.image").alias("previous_image"),
+        "image",
+        F.col("previous.spark_version").alias("previous_spark_version"),
+        "spark_version",
+        F.coalesce(F.col("previous_verdict"), F.lit("pending")).alias("previous_verdict"),
+        F.coalesce(F.col("verdict"), F.lit("pending")).alias("verdict"),
+    )
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -217,6 +261,10 @@ def spec_version_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
     return spec_version_mismatch(_specs(spark, root))
 
 
+def spec_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return spec_changes(_specs(spark, root), _status(spark, root))
+
+
 # ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
@@ -323,3 +371,24 @@ WITH v AS (
 SELECT app_uid, image, image_version, spark_version FROM v
 WHERE image_version <> '' AND (spark_version IS NULL OR spark_version <> image_version)
 """
+
+SPEC_CHANGES_SQL = f"""
+WITH ordered AS (
+  SELECT namespace, name, app_uid, submitted_at, image, spark_version,
+         lag(app_uid) OVER w AS previous_app_uid, lag(image) OVER w AS previous_image,
+         lag(spark_version) OVER w AS previous_spark_version, row_number() OVER w AS position
+  FROM app_specs WINDOW w AS (PARTITION BY namespace, name ORDER BY submitted_at, app_uid)),
+verdicts AS (
+  SELECT app_uid, CASE WHEN state = 'COMPLETED' THEN 'succeeded'
+                       WHEN state IN ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED') THEN 'failed'
+                       ELSE 'pending' END AS verdict
+  FROM ({_INSTANCE_STATE}))
+SELECT o.namespace, o.name, o.app_uid, o.submitted_at, o.previous_app_uid, o.previous_image, o.image,
+       o.previous_spark_version, o.spark_version,
+       coalesce(b.verdict, 'pending') AS previous_verdict, coalesce(a.verdict, 'pending') AS verdict
+FROM ordered o
+LEFT JOIN verdicts a ON a.app_uid = o.app_uid
+LEFT JOIN verdicts b ON b.app_uid = o.previous_app_uid
+WHERE o.position > 1
+  AND (o.previous_image IS DISTINCT FROM o.image OR o.previous_spark_version IS DISTINCT FROM o.spark_version)
+"""

@@ -240,6 +240,24 @@ def sensor_outcome_summary(watches: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def sensor_wait_summary(watches: DataFrame, status: DataFrame) -> DataFrame:
+    """Per (dag_id, match_mode): watches, how many were decided, and seconds waited until the deciding poll.
+
+    Waits are measured from started_at to decided_at of decided watches (succeeded or
+    failed); timed-out watches count in `watches` only. Used to size poke intervals and
+    timeouts: a workflow that decides late or never is waiting in vain.
+    """
+    outcomes = await_app_outcome(watches, status)
+    joined = watches.select("watch_id", "dag_id", "match_mode", "started_at").join(outcomes, "watch_id", "left")
+    waited = (F.unix_micros("decided_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return joined.groupBy("dag_id", "match_mode").agg(
+        F.count(F.lit(1)).alias("watches"),
+        F.count("decided_at").alias("decided"),
+        F.avg(waited).alias("avg_wait_seconds"),
+        F.max(waited).alias("max_wait_seconds"),
+    )
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -267,6 +285,10 @@ def sensor_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return sensor_outcome_summary(*_tables(spark, root))
 
 
+def sensor_wait_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_wait_summary(*_tables(spark, root))
+
+
 # ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
@@ -358,3 +380,12 @@ SELECT w.dag_id, w.match_mode, count(*) AS watches,
 FROM watches w JOIN outcome o ON o.watch_id = w.watch_id
 GROUP BY w.dag_id, w.match_mode
 """
+
+SENSOR_WAIT_SUMMARY_SQL = f"""
+WITH outcome AS ({AWAIT_APP_OUTCOME_SQL})
+SELECT w.dag_id, w.match_mode, count(*) AS watches, count(o.decided_at) AS decided,
+       avg((epoch_us(o.decided_at) - epoch_us(w.started_at)) / 1e6) AS avg_wait_seconds,
+       max((epoch_us(o.decided_at) - epoch_us(w.started_at)) / 1e6) AS max_wait_seconds
+FROM watches w JOIN outcome o ON o.watch_id = w.watch_id
+GROUP BY w.dag_id, w.match_mode
+"""

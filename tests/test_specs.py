@@ -21,6 +21,7 @@ from lakeshift.testing import assert_same_rows, duckdb_rows, spark_rows
         (specs.spec_storage_uris_job, specs.SPEC_STORAGE_URIS_SQL),
         (specs.spec_name_violations_job, specs.SPEC_NAME_VIOLATIONS_SQL),
         (specs.spec_version_mismatch_job, specs.SPEC_VERSION_MISMATCH_SQL),
+        (specs.spec_changes_job, specs.SPEC_CHANGES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
@@ -116,3 +117,23 @@ def test_preview_keeps_nested_values(spark, sf001):
     assert first.schema == table.schema
     expected = table.orderBy("app_uid").limit(20).select(F.to_json(F.struct("*"))).collect()
     assert first.select(F.to_json(F.struct("*"))).collect() == expected
+
+
+def test_spec_changes_compare_each_submission_with_the_previous(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 3, 1)
+    rows = spark.createDataFrame([
+        (1, "ns", "job", t, "spark:3.5.1", "3.5.1"),
+        (2, "ns", "job", t + dt.timedelta(hours=1), "spark:3.5.1", "3.5.1"),
+        (3, "ns", "job", t + dt.timedelta(hours=2), "spark:3.5.2", "3.5.2"),
+        (4, "ns", "job", t + dt.timedelta(hours=2), None, "3.5.2"),
+        (5, "ns", "other", t, "spark:3.5.1", None),
+        (6, "NS", "job", t + dt.timedelta(hours=5), "spark:3.5.0", "3.5.0"),
+    ], "app_uid bigint, namespace string, name string, submitted_at timestamp, image string, spark_version string")
+    status = spark.createDataFrame(
+        [(2, t, 1, "COMPLETED"), (3, t, 2, "FAILED")], "app_uid bigint, observed_at timestamp, seq bigint, state string"
+    )
+    got = [(r.app_uid, r.previous_app_uid, r.previous_verdict, r.verdict)
+           for r in specs.spec_changes(rows, status).orderBy("app_uid").collect()]
+    assert got == [(3, 2, "succeeded", "failed"), (4, 3, "failed", "pending")]

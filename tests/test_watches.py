@@ -116,6 +116,7 @@ def test_await_replays_the_poll_grid(spark, status):
         (w.unmatched_watches_job, w.UNMATCHED_WATCHES_SQL),
         (w.await_app_outcome_job, w.AWAIT_APP_OUTCOME_SQL),
         (w.sensor_outcome_summary_job, w.SENSOR_OUTCOME_SUMMARY_SQL),
+        (w.sensor_wait_summary_job, w.SENSOR_WAIT_SUMMARY_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
