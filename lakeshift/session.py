@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is written for: adaptive execution (partition coalescing and
-# skew-join splitting at run time), UTC wall clock so timestamps print as stored.
+# skew-join splitting at run time), UTC wall clock so timestamps print as stored, and a
+# RocksDB state store for streaming state (one entry per application, kept off the JVM heap,
+# with changelog checkpoints so each micro-batch uploads only what changed).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
