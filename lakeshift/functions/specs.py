@@ -11,15 +11,16 @@ SECRET_KEY_MARKER = "fs.azure.account.key."
 SECRET_KEY_SUFFIX = ".blob.core.windows.net"
 
 # Memory text: digits, then optionally a unit k/m/g/t optionally followed by b (case ignored).
-_MEMORY_PATTERN = r"^([0-9]+)(([kmgt])b?)?$"
+_MEMORY_PATTERN = r"^([0-9]+)(([kmgt])b?)?\z"
 _UNIT_TO_MIB = {"k": 1.0 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024}
 
 # Object-store address: scheme://container@account.host/path
-_STORAGE_URI_PATTERN = r"(?s)^(wasb|wasbs|abfs|abfss)://([^/@.]+)@([^/@.]+)\.([^/]*)(?:/(.*))?$"
+_STORAGE_URI_PATTERN = r"(?s)^(wasb|wasbs|abfs|abfss)://([^/@.]+)@([^/@.]+)\.([^/]*)(?:/(.*))?\z"
 
 # A name the cluster accepts: lower-case letters, digits and '-', starting and ending with a
-# letter or digit, at most 63 characters.
-_VALID_NAME_PATTERN = r"^[a-z0-9]([a-z0-9-]*[a-z0-9])?$"
+# letter or digit, at most 63 characters. Patterns end in \z, the end of the text: in Java
+# regular expressions '$' also matches before a final line break.
+_VALID_NAME_PATTERN = r"^[a-z0-9]([a-z0-9-]*[a-z0-9])?\z"
 MAX_NAME_LENGTH = 63
 
 

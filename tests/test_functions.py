@@ -62,9 +62,10 @@ def test_storage_uri_parts(spark, value, parts):
 
 
 def test_name_violation(spark):
-    names = ["etl-job-1", "etl_job", "Etl-job", "-etl", "etl-", "a" * 63, "a" * 64, "a_" + "b" * 70, "x", "é"]
+    names = ["etl-job-1", "etl_job", "Etl-job", "-etl", "etl-", "a" * 63, "a" * 64, "a_" + "b" * 70, "x", "é", "job\n", ""]
     assert _apply(spark, names, name_violation) == [
-        None, "underscore", "invalid", "invalid", "invalid", None, "too_long", "underscore", None, "invalid"
+        None, "underscore", "invalid", "invalid", "invalid", None, "too_long", "underscore", None, "invalid", "invalid",
+        "invalid",
     ]
 
 
