@@ -234,7 +234,7 @@ def csv_lossless_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     return export_csv(_people(spark, root), work_dir(spark, "people-csv"))
 
 
-# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# ---- results stated in SQL (DuckDB, over the tables registered as views) ---------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
 _MOST_FREQUENT_NAME = """

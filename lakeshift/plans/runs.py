@@ -297,7 +297,7 @@ def state_intervals_job(spark: SparkSession, root: str) -> DataFrame:
     return state_intervals(_status(spark, root))
 
 
-# ---- reference SQL (DuckDB, over the tables registered as views) ------------------------
+# ---- results stated in SQL (DuckDB, over the tables registered as views) ---------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
 _LATEST_APP_ROWS = """

@@ -25,7 +25,7 @@ from lakeshift.testing import assert_same_rows, duckdb_rows, spark_rows
     ],
     ids=lambda v: getattr(v, "__name__", None) if callable(v) else None,
 )
-def test_jobs_match_reference_sql(spark, sf001, job, sql, ordered):
+def test_jobs_match_their_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sql, sf001), ordered=ordered)
 
 

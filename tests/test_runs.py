@@ -1,4 +1,4 @@
-"""Status-history jobs: edge cases on a small table, and agreement with reference SQL."""
+"""Status-history jobs: edge cases on a small table, and agreement with their SQL statements."""
 
 from __future__ import annotations
 
@@ -105,7 +105,7 @@ def test_stuck_runs_uses_newest_observation(spark):
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_jobs_match_reference_sql(spark, sf001, job, sql):
+def test_jobs_match_their_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sql, sf001))
 
 

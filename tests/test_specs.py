@@ -1,4 +1,4 @@
-"""Spec jobs: secrets never leak, nested values survive, and agreement with reference SQL."""
+"""Spec jobs: secrets never leak, nested values survive, and agreement with their SQL statements."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ from lakeshift.testing import assert_same_rows, duckdb_rows, spark_rows
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_jobs_match_reference_sql(spark, sf001, job, sql):
+def test_jobs_match_their_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sql, sf001))
 
 

@@ -1,4 +1,4 @@
-"""Sensor-watch jobs: literal prefixes, the poll-grid replay, and agreement with reference SQL."""
+"""Sensor-watch jobs: literal prefixes, the poll-grid replay, and agreement with their SQL statements."""
 
 from __future__ import annotations
 
@@ -120,5 +120,5 @@ def test_await_replays_the_poll_grid(spark, status):
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_jobs_match_reference_sql(spark, sf001, job, sql):
+def test_jobs_match_their_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sql, sf001))
