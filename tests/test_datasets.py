@@ -89,3 +89,16 @@ def test_export_rows_seeds_and_writes_default_csv(spark, scratch):
     assert table.dtypes == [("name", "string"), ("age", "bigint")]
     lines = sorted(spark.read.text(f"{scratch}/seed").collect())
     assert [r.value for r in lines] == ["Alice,34", "Bob,45", "Cathy,29"]
+
+
+def test_command_line_count_and_fetch(spark, people_edge, scratch, capsys):
+    from lakeshift import cli
+
+    people_edge.write.parquet(f"{scratch}/p")
+    people_edge.write.orc(f"{scratch}/root/o")
+    assert cli.main(["count", f"{scratch}/p"]) == 0
+    assert cli.main(["fetch", f"{scratch}/root", "Alice"]) == 0
+    assert cli.main(["export", f"{scratch}/root", "Alice", f"{scratch}/csv"]) == 0
+    out = capsys.readouterr().out
+    assert f"Total Rows: {people_edge.count()}" in out and "Exported rows: 2" in out
+    assert out.count("Alice") >= 2
