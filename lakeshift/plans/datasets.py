@@ -52,17 +52,22 @@ def count_dataset_rows(spark: SparkSession, path: str) -> DataFrame:
     return count_rows(read_parquet(spark, path))
 
 
+def count_and_report(spark: SparkSession, path: str) -> DataFrame:
+    """Count the Parquet dataset at `path`, log 'Total Rows: N', and return the count as a table."""
+    counted = count_dataset_rows(spark, path)
+    line = f"Total Rows: {counted.first()['total_rows']}"
+    log.info(line)
+    print(line)
+    return counted
+
+
 def count_dataset_main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Command-line job: count the Parquet dataset folder given as the one argument and log the total."""
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) != 1:
         raise SystemExit("usage: count_dataset PATH")
     spark = spark or SparkSession.builder.appName("count-dataset").getOrCreate()
-    total = count_dataset_rows(spark, args[0]).first()["total_rows"]
-    line = f"Total Rows: {total}"
-    log.info(line)
-    print(line)
-    return total
+    return count_and_report(spark, args[0]).first()["total_rows"]
 
 
 def fetch_records(spark: SparkSession, root: str, value, column: str = "name") -> DataFrame:
@@ -77,13 +82,20 @@ def fetch_records(spark: SparkSession, root: str, value, column: str = "name") -
     return filter_equals(read_orc_tree(spark, root), column, value)
 
 
+def fetch_and_preview(spark: SparkSession, root: str, value, column: str = "name") -> DataFrame:
+    """Fetch the matching records, print up to 20 of them to the driver log, and return them all."""
+    matches = fetch_records(spark, root, value, column)
+    matches.show(PREVIEW_ROWS)
+    return matches
+
+
 def fetch_records_main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Command-line job: fetch records named VALUE under ROOT and print up to 20 of them."""
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) != 2:
         raise SystemExit("usage: fetch_records ROOT VALUE")
     spark = spark or SparkSession.builder.appName("fetch-records").getOrCreate()
-    fetch_records(spark, args[0], args[1]).show(PREVIEW_ROWS)
+    fetch_and_preview(spark, args[0], args[1])
 
 
 def export_csv(df: DataFrame, target: str) -> DataFrame:
@@ -167,7 +179,8 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_dataset_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return count_dataset_rows(spark, table_path(root, "people"))
+    """Count the people dataset and log the total."""
+    return count_and_report(spark, table_path(root, "people"))
 
 
 def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
