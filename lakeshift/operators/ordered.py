@@ -78,6 +78,11 @@ def prefix_aggregate(
     totals = local.groupBy(*keys, _CHUNK).agg(aggregate("_scan_value").alias(_TOTAL))
     carry_window = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, _CHUNK, aggregate(_TOTAL).over(carry_window).alias(_CARRY))
+    # Only a chunk that continues a key begun in an earlier chunk receives a carried value.
+    # Chunks are contiguous ranges of the sort order, so at most chunks - 1 (key, chunk)
+    # pairs do: the carried table is bounded by the chunk count and is broadcast, leaving
+    # the scanned rows where they are.
+    carried = F.broadcast(carried.where(F.col(_CARRY).isNotNull()))
 
     joined = local.join(carried, [*keys, _CHUNK], "left")
     return joined.withColumn(out, combine(F.col(_LOCAL), F.col(_CARRY))).drop(_CHUNK, _LOCAL, _CARRY, "_scan_value")
