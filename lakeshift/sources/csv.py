@@ -17,12 +17,19 @@ from pyspark.sql.types import StructType
 # a string equal to it would read back as null.
 NULL_MARKER = "␀"
 
+# Character that would escape the quote-escaping character. The parser's default for it is
+# NUL, which then vanishes from quoted values (after a doubled quote or a line break);
+# U+FDD0 is a Unicode noncharacter, reserved for internal use and absent from interchanged
+# text, so only the pair U+FDD0 + '"' could be misread.
+_QUOTE_ESCAPE_ESCAPE = "\ufdd0"
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _SHARED_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _QUOTE_ESCAPE_ESCAPE,
     "nullValue": NULL_MARKER,
     "timestampFormat": _TIMESTAMP_FORMAT,
     "timestampNTZFormat": _TIMESTAMP_NTZ_FORMAT,

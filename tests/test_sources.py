@@ -154,3 +154,25 @@ def test_blob_path_takes_the_account_from_the_environment(spark):
     assert blob_path(spark, "data", "x", account="given") == "wasbs://data@given.blob.core.windows.net/x"
     with pytest.raises(MissingCredentialsError):
         blob_path(spark, "data", env={})
+
+
+def test_lossless_csv_round_trips_random_awkward_text(spark, scratch):
+    import random
+
+    rng = random.Random(17)
+    alphabet = ['a', 'Z', ' ', '\t', '\n', '\r', '\r\n', '"', '""', ',', ';', '\\', '#', "'", 'é', 'é',
+                ' ', '\u0000', '{', '}', '=', '0', '-']
+    rows = []
+    for i in range(400):
+        choice = rng.random()
+        if choice < 0.05:
+            text = None
+        elif choice < 0.1:
+            text = ""
+        else:
+            text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 12)))
+        rows.append((i, text, text if rng.random() < 0.5 else None))
+    df = spark.createDataFrame(rows, "id bigint, a string, b string").repartition(7)
+    write_csv_lossless(df, f"{scratch}/random")
+    back = read_csv_lossless(spark, f"{scratch}/random", df.schema)
+    assert _multiset(back) == _multiset(df)
