@@ -121,7 +121,10 @@ def start_dedupe_status(spark: SparkSession, source: str, schema: StructType, ta
 
     A repeated delivery is an exact copy, so it carries the same seq and received_at. The
     deduplication state is keyed by both and expires behind a watermark on received_at, so
-    state stays bounded however long the stream runs.
+    state stays bounded however long the stream runs. The stream is expected in arrival
+    (received_at) order: a row more than REDELIVERY_DELAY behind the newest received_at seen
+    is treated as a copy of one already stored and dropped. A copy shares its original's
+    received_at, so it lands beside it in that order however late it was redelivered.
     """
     rows = file_stream(spark, source, "parquet", schema)
     unique = rows.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicates(["seq", "received_at"])
