@@ -51,9 +51,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+_MADE_HERE: list[str] = []
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root, for one job run."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders handed out by `work_dir` in this process; returns how many existed.
+
+    Call it once the results that read from them are no longer needed (results of jobs are
+    lazy and may still read their work folders). Nothing else is touched: not the checkpoint
+    root, not any path that came from an argument or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MADE_HERE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE_HERE.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def table_path(root: str, name: str) -> str:

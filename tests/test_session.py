@@ -26,3 +26,18 @@ def test_recommended_settings_enable_adaptive_execution():
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
     assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert RECOMMENDED_CONF["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_remove_work_dirs_deletes_only_folders_made_here(spark, scratch):
+    from lakeshift.session import remove_work_dirs
+
+    remove_work_dirs(spark)
+    kept = os.path.join(scratch, "kept")
+    spark.range(3).write.parquet(kept)
+    made = work_dir(spark, "temporary")
+    spark.range(3).write.parquet(made)
+    unused = work_dir(spark, "never-written")
+    assert remove_work_dirs(spark) == 1
+    assert not os.path.exists(made.removeprefix("file:")) and not os.path.exists(unused.removeprefix("file:"))
+    assert spark.read.parquet(kept).count() == 3
+    assert os.path.isdir(checkpoint_root(spark).removeprefix("file:"))
