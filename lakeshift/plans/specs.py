@@ -134,21 +134,24 @@ def redact_spec_secrets(specs: DataFrame) -> DataFrame:
 
 
 def spec_storage_uris(specs: DataFrame) -> DataFrame:
-    """Every object-store address in a spec's main file, arguments and Spark settings, split into parts."""
-    main = specs.select(
-        "app_uid", F.lit("main_application_file").alias("source"), F.lit(0).alias("position"),
-        F.col("main_application_file").alias("value"),
-    )
-    arguments = specs.select(
-        "app_uid", F.lit("arguments").alias("source"), F.posexplode("arguments").alias("position", "value")
+    """Every object-store address in a spec's main file, arguments and Spark settings, split into parts.
+
+    The three sources are gathered into one list of (source, position, value) per spec and
+    exploded once, so the specs are scanned a single time.
+    """
+
+    def entry(source: str, position, value):
+        return F.struct(F.lit(source).alias("source"), position.cast("int").alias("position"), value.alias("value"))
+
+    values = F.concat(
+        F.array(entry("main_application_file", F.lit(0), F.col("main_application_file"))),
+        F.coalesce(F.transform("arguments", lambda v, i: entry("arguments", i, v)), F.array()),
+        F.coalesce(F.transform("spark_conf", lambda e, i: entry("spark_conf", i, e["value"])), F.array()),
     )
-    conf = specs.select(
-        "app_uid", F.lit("spark_conf").alias("source"), F.posexplode("spark_conf").alias("position", "entry")
-    ).select("app_uid", "source", "position", F.col("entry.value").alias("value"))
-    values = main.unionByName(arguments).unionByName(conf)
-    parsed = values.withColumn("_uri", storage_uri_parts("value")).where(F.col("_uri").isNotNull())
+    exploded = specs.select("app_uid", F.explode(values).alias("v")).select("app_uid", "v.*")
+    parsed = exploded.withColumn("_uri", storage_uri_parts("value")).where(F.col("_uri").isNotNull())
     return parsed.select(
-        "app_uid", "source", F.col("position").cast("int").alias("position"),
+        "app_uid", "source", "position",
         "_uri.scheme", "_uri.container", "_uri.account", "_uri.host", "_uri.path",
     )
 
