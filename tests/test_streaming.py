@@ -130,3 +130,37 @@ def test_completion_hours_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert len(hours) == 2 and [h.minute for h in utc] == [0, 0]
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Remove the newest commit-log entry, as if the job died after writing but before committing."""
+    import os
+
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    last = commits[-1]
+    os.remove(f"{checkpoint}/commits/{last}")
+    if os.path.exists(f"{checkpoint}/commits/.{last}.crc"):
+        os.remove(f"{checkpoint}/commits/.{last}.crc")
+    return last
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch):
+    schema = spark.createDataFrame([], STATUS_SCHEMA).schema
+    landing = f"{scratch}/landing"
+    columns = ("namespace", "name", "state", "observed_at", "seq", "app_uid")
+    jobs = {
+        "upsert": (streaming.start_latest_state_upsert, latest_app_state, columns),
+        "classify": (streaming.start_classify_runs, classify_app_runs, ("namespace", "name", "state", "verdict")),
+    }
+    for batch in BATCHES:
+        spark.createDataFrame(batch, STATUS_SCHEMA).write.mode("append").parquet(landing)
+        for label, (start, _, _) in jobs.items():
+            start(spark, landing, schema, f"{scratch}/{label}", f"{scratch}/ck-{label}").awaitTermination()
+    everything = spark.read.parquet(landing)
+    for label, (start, batch_job, cols) in jobs.items():
+        replayed = _forget_last_commit(f"{scratch}/ck-{label}")
+        query = start(spark, landing, schema, f"{scratch}/{label}", f"{scratch}/ck-{label}")
+        query.awaitTermination()
+        assert query.exception() is None and query.lastProgress is not None
+        assert query.lastProgress["batchId"] == replayed
+        assert _set(streaming.read_snapshot(spark, f"{scratch}/{label}"), *cols) == _set(batch_job(everything), *cols)
