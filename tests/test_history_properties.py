@@ -65,3 +65,17 @@ def test_late_rows_and_intervals_match_brute_force(spark, seed):
     assert {r.seq for r in runs.late_status_rows(status).collect()} == brute_late(rows)
     got = {tuple(r) for r in runs.state_intervals(status).collect()}
     assert got == brute_intervals(rows)
+
+
+def test_history_jobs_accept_empty_input(spark):
+    from lakeshift.plans import watches
+
+    status = spark.createDataFrame([], SCHEMA)
+    assert runs.late_status_rows(status).count() == 0
+    assert runs.state_intervals(status).count() == 0
+    watch = spark.createDataFrame(
+        [(1, "d", "t", "ns", "prefix", "a", 30, 60, T0)],
+        "watch_id bigint, dag_id string, task_id string, namespace string, match_mode string, target string, "
+        "poke_interval_s int, timeout_s int, started_at timestamp",
+    )
+    assert [tuple(r) for r in watches.await_app_outcome(watch, status).collect()] == [(1, "timed_out", None, None, None)]
