@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions.specs import SECRET_KEY_MARKER, image_version, memory_mib, name_violation
 from lakeshift.functions.states import FAILED_STATES, SUCCEEDED_STATE
 from lakeshift.plans.specs import current_state_per_instance
-from lakeshift.session import load_table
+from lakeshift.session import load_table, work_dir
 
 CATEGORICAL = [
     "namespace", "app_type", "mode", "spark_version", "policy_type", "image_repo", "file_scheme", "workflow", "task_id",
@@ -133,8 +133,16 @@ def held_out_auc(predictions: DataFrame) -> float:
 
 
 def predict_run_failure(specs: DataFrame, status: DataFrame) -> DataFrame:
-    """Train on earlier submissions, predict the later ones; returns predictions with the actual outcome."""
-    train, held_out = split_by_time(labelled_specs(specs, status))
+    """Train on earlier submissions, predict the later ones; returns predictions with the actual outcome.
+
+    The labelled features (a join of the specs with every instance's current state) are
+    written once as a table, since the cut-off, the class weights, the encoders and the
+    regression each pass over them.
+    """
+    spark = specs.sparkSession
+    stored = work_dir(spark, "labelled-specs")
+    labelled_specs(specs, status).write.parquet(stored)
+    train, held_out = split_by_time(spark.read.parquet(stored))
     model = train_failure_model(train)
     predictions = predict_failures(model, held_out)
     return predictions.select(
