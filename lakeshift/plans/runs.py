@@ -230,6 +230,23 @@ def state_intervals(status: DataFrame) -> DataFrame:
     )
 
 
+def queue_wait_time(status: DataFrame) -> DataFrame:
+    """Per instance: first 'SUBMITTED' and first 'RUNNING' observation, and seconds waited between.
+
+    Shows how long submitted applications wait for the cluster to start them. Only instances
+    observed in both states, with the first run at or after the first submission, get a row;
+    states compare as exact text. One partially aggregated group-by per instance.
+    """
+    known = status.where(F.col("app_uid").isNotNull())
+    firsts = known.groupBy("app_uid").agg(
+        F.max("namespace").alias("namespace"),
+        F.min(F.when(F.col("state") == F.lit("SUBMITTED"), F.col("observed_at"))).alias("submitted_at"),
+        F.min(F.when(F.col("state") == F.lit("RUNNING"), F.col("observed_at"))).alias("running_at"),
+    )
+    waited = firsts.where(F.col("running_at") >= F.col("submitted_at"))
+    return waited.withColumn("wait_seconds", _seconds_between(F.col("running_at"), F.col("submitted_at")))
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -296,6 +313,10 @@ def state_intervals_job(spark: SparkSession, root: str) -> DataFrame:
     return state_intervals(_status(spark, root))
 
 
+def queue_wait_time_job(spark: SparkSession, root: str) -> DataFrame:
+    return queue_wait_time(_status(spark, root))
+
+
 # ---- results stated in SQL (DuckDB, over the tables registered as views) ---------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
@@ -385,3 +406,13 @@ SELECT app_uid, first(seq ORDER BY observed_at, seq) AS first_seq, first(state)
        min(observed_at) AS started_at, max(observed_at) AS ended_at, count(*) AS observations
 FROM numbered GROUP BY app_uid, run
 """
+
+QUEUE_WAIT_TIME_SQL = """
+SELECT app_uid, namespace, submitted_at, running_at,
+       (epoch_us(running_at) - epoch_us(submitted_at)) / 1e6 AS wait_seconds
+FROM (SELECT app_uid, max(namespace) AS namespace,
+             min(observed_at) FILTER (WHERE state = 'SUBMITTED') AS submitted_at,
+             min(observed_at) FILTER (WHERE state = 'RUNNING') AS running_at
+      FROM app_status WHERE app_uid IS NOT NULL GROUP BY app_uid)
+WHERE running_at >= submitted_at
+"""

@@ -102,6 +102,7 @@ def test_stuck_runs_uses_newest_observation(spark):
         (runs.validate_status_rows_job, runs.VALIDATE_STATUS_ROWS_SQL),
         (runs.late_status_rows_job, runs.LATE_STATUS_ROWS_SQL),
         (runs.state_intervals_job, runs.STATE_INTERVALS_SQL),
+        (runs.queue_wait_time_job, runs.QUEUE_WAIT_TIME_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
@@ -125,3 +126,18 @@ def test_estimates_are_within_their_error(spark, sf001):
         for q, estimate in ((0.5, row.p50_seconds), (0.95, row.p95_seconds)):
             ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
             assert ranks and min(abs(r - q * len(values)) for r in ranks) <= 0.01 * len(values) + 1
+
+
+def test_queue_wait_time_needs_both_states_in_order(spark):
+    status = _status(spark, [
+        ("ns", "a", T1, 1, "SUBMITTED", 1),
+        ("ns", "a", T2, 2, "RUNNING", 1),
+        ("ns", "a", LATER, 3, "SUBMITTED", 1),
+        ("ns", "b", T2, 4, "RUNNING", 2),
+        ("ns", "c", T2, 5, "SUBMITTED", 3),
+        ("ns", "c", T1, 6, "RUNNING", 3),
+        ("ns", "d", T1, 7, "submitted", 4),
+        ("ns", "d", T2, 8, "RUNNING", 4),
+    ])
+    got = [(r.app_uid, r.wait_seconds) for r in runs.queue_wait_time(status).collect()]
+    assert got == [(1, 30.0)]
