@@ -9,6 +9,9 @@ functions  column expressions: run verdicts, state validation, memory sizes, sto
            application-name rules, image versions
 plans      end-to-end jobs over a folder of tables (people, app_status, app_specs, watches)
 streaming  Structured Streaming versions of the jobs, with checkpoints and exactly-once sinks
+session    recommended settings, the shared checkpoint folder and per-run work folders
+cli        command-line entry points for the count, fetch and export jobs
+testing    comparison of Spark results with DuckDB statements of them
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
