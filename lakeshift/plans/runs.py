@@ -230,6 +230,25 @@ def state_intervals(status: DataFrame) -> DataFrame:
     )
 
 
+def state_dwell_times(status: DataFrame) -> DataFrame:
+    """Per (namespace, state): runs of that state and the mean and longest seconds each lasted.
+
+    A run is a maximal stretch of one state in an instance's history (see `state_intervals`);
+    it lasts from its first to its last observation. The namespace of an instance is that of
+    its rows. Shows which phases are slow, such as long stretches in SUBMITTED.
+    """
+    runs_of_states = state_intervals(status)
+    namespaces = status.where(F.col("app_uid").isNotNull()).groupBy("app_uid").agg(
+        F.max("namespace").alias("namespace")
+    )
+    lasted = _seconds_between(F.col("ended_at"), F.col("started_at"))
+    return runs_of_states.join(namespaces, "app_uid").groupBy("namespace", "state").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg(lasted).alias("avg_seconds"),
+        F.max(lasted).alias("max_seconds"),
+    )
+
+
 def queue_wait_time(status: DataFrame) -> DataFrame:
     """Per instance: first 'SUBMITTED' and first 'RUNNING' observation, and seconds waited between.
 
@@ -317,6 +336,10 @@ def queue_wait_time_job(spark: SparkSession, root: str) -> DataFrame:
     return queue_wait_time(_status(spark, root))
 
 
+def state_dwell_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return state_dwell_times(_status(spark, root))
+
+
 # ---- results stated in SQL (DuckDB, over the tables registered as views) ---------------
 # Independent statements of what each job returns, used by the tests to check the jobs.
 
@@ -416,3 +439,13 @@ FROM (SELECT app_uid, max(namespace) AS namespace,
       FROM app_status WHERE app_uid IS NOT NULL GROUP BY app_uid)
 WHERE running_at >= submitted_at
 """
+
+STATE_DWELL_TIMES_SQL = f"""
+WITH intervals AS ({STATE_INTERVALS_SQL}),
+namespaces AS (SELECT app_uid, max(namespace) AS namespace FROM app_status WHERE app_uid IS NOT NULL GROUP BY app_uid)
+SELECT n.namespace, i.state, count(*) AS runs,
+       avg((epoch_us(i.ended_at) - epoch_us(i.started_at)) / 1e6) AS avg_seconds,
+       max((epoch_us(i.ended_at) - epoch_us(i.started_at)) / 1e6) AS max_seconds
+FROM intervals i JOIN namespaces n ON n.app_uid = i.app_uid
+GROUP BY n.namespace, i.state
+"""

@@ -103,6 +103,7 @@ def test_stuck_runs_uses_newest_observation(spark):
         (runs.late_status_rows_job, runs.LATE_STATUS_ROWS_SQL),
         (runs.state_intervals_job, runs.STATE_INTERVALS_SQL),
         (runs.queue_wait_time_job, runs.QUEUE_WAIT_TIME_SQL),
+        (runs.state_dwell_times_job, runs.STATE_DWELL_TIMES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
