@@ -13,19 +13,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm.arrays import list_column, mix, shingle_hashes, text_slices
 from lakeshift.llm.tables import components, written
 from lakeshift.session import load_table
 
-SKETCH_SIZE = 64
+SKETCH_SIZE = 160
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
-# Sketches must agree on at least this share of their smallest values. For two documents at the
-# limit of 0.75, 64 values fall below it with a probability of about 3 in a million.
-LEAST_ESTIMATE = 0.5
+# An estimate may fall short of the limit by so many standard errors; even a pair exactly at the
+# limit is then missed only a few times in a million.
+STANDARD_ERRORS = 4.5
+
+
+def _least_estimate(union: Column) -> Column:
+    """The least share of common values that sketches of similar documents show.
+
+    `union` is the most shingles the two documents can have together. A sketch that holds them
+    all is exact; otherwise its values are a sample without replacement from the union.
+    """
+    unseen = F.greatest(F.lit(0.0), 1 - SKETCH_SIZE / union)
+    return LEAST_SHARE - STANDARD_ERRORS * F.sqrt(LEAST_SHARE * (1 - LEAST_SHARE) / SKETCH_SIZE * unseen)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,13 +65,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches, then whose full shingle sets, overlap enough."""
-    side = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    side = lambda name: sketches.select(
+        F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n_shingles").alias(f"n_{name}")
+    )
     smallest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     shared = F.size(F.array_intersect("smallest", F.array_intersect("sketch_a", "sketch_b")))
     pairs = (
         pairs.join(side("b"), "b").join(side("a"), "a")
         .withColumn("smallest", smallest)
-        .where(shared >= LEAST_ESTIMATE * F.size("smallest"))
+        .where(shared >= _least_estimate((F.col("n_a") + F.col("n_b")) / (1 + LEAST_SHARE)) * F.size("smallest") - 1e-6)
         .select("a", "b")
     )
     pairs = written(pairs, "likely-pairs")
@@ -79,24 +91,36 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFr
     )
 
 
-def _rare_values(sketches: DataFrame) -> DataFrame:
-    """Rows (value, id, n_shingles) of the inverted lists that can show a similar pair.
+def _can_agree(n: Column, left: Column, other_n: Column, other_left: Column) -> Column:
+    """Whether two documents can be similar if this is the first value they have in common."""
+    union = (n + other_n) / (1 + LEAST_SHARE)
+    return F.least(left, other_left) >= _least_estimate(union) * F.least(union, F.lit(SKETCH_SIZE)) - 1e-6
+
 
-    Similar documents share at least half of their retained values, so they also share one of
-    the rarest values, taken over just over half of each sketch. Values that only one document
-    retains lead nowhere but fill that half first: a text of its own leaves no rows here, and
-    passages repeated in many documents, being the most frequent, come last.
+def _rare_values(sketches: DataFrame) -> DataFrame:
+    """Rows (value, id, n_shingles, left) of the inverted lists that can show a similar pair.
+
+    Similar documents share most of their retained values, so they also share one of the rarest,
+    taken over little more than the part that may differ. Values that only one document retains
+    lead nowhere but fill that part first: a text of its own leaves no rows here, nor does a copy
+    with too many edits, and passages repeated in many documents, being the most frequent, come
+    last. `left` counts the document's shared values from this one on in that order: if it is the
+    first value two documents have in common, they cannot have more.
     """
-    values = sketches.select("id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    values = sketches.select("id", F.explode("sketch").alias("value"))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = values.join(counts, "value").groupBy("id", "n_shingles", "size").agg(
+    shared = values.join(counts, "value").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("n", "value"))).alias("values")  # SKETCH_SIZE at most
     )
-    needed = F.col("size") - F.ceil(F.col("size") * LEAST_ESTIMATE) + 1 - (F.col("size") - F.size("values"))
+    size = F.least("n_shingles", F.lit(SKETCH_SIZE))
+    agreeing = F.ceil(_least_estimate(F.col("n_shingles") / LEAST_SHARE) * size - 1e-6)
+    # The part that may differ, and one more; less the values that no other document retains.
+    taken = (F.size("values") - agreeing + 1).cast("int")
     return (
-        shared.where(needed > 0)
-        .select("id", "n_shingles", F.explode(F.slice("values", 1, needed.cast("int"))).alias("entry"))
-        .select(F.col("entry.value").alias("value"), "id", "n_shingles")
+        shared.join(sketches.select("id", "n_shingles"), "id")
+        .withColumn("taken", taken).where("taken > 0")
+        .select("id", "n_shingles", F.size("values").alias("size"), F.posexplode(F.slice("values", 1, F.col("taken"))))
+        .select(F.col("col.value").alias("value"), "id", "n_shingles", (F.col("size") - F.col("pos")).alias("left"))
     )
 
 
@@ -112,7 +136,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component_id and is kept. Other columns are ignored; an empty table gives an empty result.
 
     Equal shingle sets are one class from the start. A first round links every class to one
-    earlier class it shares most rare values with, which joins large groups of copies by as
+    less edited class it shares most rare values with, which joins large groups of copies by as
     many links as they have members; a second round checks all remaining pairs between different
     groups, so no link between groups is lost and none is checked within a group.
     """
@@ -131,14 +155,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     leaders = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
     index = written(_rare_values(leaders), "rare-values")
-    first = index.groupBy("value").agg(F.min("id").alias("a"))
-    met = index.join(first, "value").where("a <> id").groupBy("id", "a").agg(F.count(F.lit(1)).alias("n"))
-    stars = met.groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a") if id_type != "string" else F.col("a"))).alias("a"))
+    least_edited = F.max(F.struct("left", "id", "n_shingles")).alias("first")
+    met = (
+        index.join(index.groupBy("value").agg(least_edited), "value")
+        .where((F.col("id") != F.col("first.id")) & _can_agree(F.col("n_shingles"), F.col("left"), F.col("first.n_shingles"), F.col("first.left")))
+        .groupBy("id", F.col("first.id").alias("a")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    stars = met.groupBy("id").agg(F.max(F.struct("n", "a"))["a"].alias("a"))
     stars = written(_confirmed(stars.select("a", F.col("id").alias("b")), docs, leaders), "star-links")
 
     groups = components(stars)
     index = index.join(groups, F.col("id") == F.col("node"), "left").select(
-        "value", "id", "n_shingles", F.coalesce("component", "id").alias("group")
+        "value", "id", "n_shingles", "left", F.coalesce("component", "id").alias("group")
     )
     index = written(index, "grouped-values")
     # Of two members of different groups, one at least lies outside the largest group of a list.
@@ -148,14 +176,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where("groups > 1").select("value", "largest")
     )
     mixed = index.join(largest, "value")
-    outside = mixed.where("group <> largest").select(
-        "value", F.col("id").alias("x"), F.col("n_shingles").alias("n"), F.col("group").alias("x_group")
-    )
-    near_size = (F.col("n") >= LEAST_SHARE * F.col("n_shingles")) & (F.col("n_shingles") >= LEAST_SHARE * F.col("n"))
+    outside = mixed.where("group <> largest").select("value", *(F.col(c).alias(f"x_{c}") for c in ("id", "n_shingles", "left", "group")))
     pairs = (
         mixed.join(outside, "value")
-        .where((F.col("group") != F.col("x_group")) & near_size & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("x"))))
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+        .where((F.col("group") != F.col("x_group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("x_id"))))
+        .where(_can_agree(F.col("n_shingles"), F.col("left"), F.col("x_n_shingles"), F.col("x_left")))
+        .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
     )
     rest = _confirmed(pairs, docs, leaders)
 
