@@ -8,6 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), *filter(None, [os.environ.get("PYTHONPATH")])]
+)
+
 
 def _tables_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
