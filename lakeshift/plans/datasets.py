@@ -43,13 +43,13 @@ _BLOB_SCHEMES = ("wasb://", "wasbs://", "abfs://", "abfss://")
 
 
 def count_dataset_rows(spark: SparkSession, path: str) -> DataFrame:
-    """One row with `total_rows`: every row of every Parquet file under `path`.
+    """One row with `total_rows`: every row of every Parquet file under `path`, in nested folders too.
 
     Nothing is filtered or deduplicated. A missing path or a folder without data files is an
     error, not a count of 0. Spark plans this as a scan reading no columns, per-task partial
     counts and one final sum.
     """
-    return count_rows(read_parquet(spark, path))
+    return count_rows(read_parquet(spark, path, recursiveFileLookup="true"))
 
 
 def count_and_report(spark: SparkSession, path: str) -> DataFrame:
@@ -148,7 +148,7 @@ def count_each_dataset(spark: SparkSession, folders: Sequence[DatasetFolder]) ->
         if folder.fmt == "csv":
             df = read_csv_lossless(spark, folder.path, folder.schema)
         else:
-            df = spark.read.format(folder.fmt).load(folder.path)
+            df = spark.read.format(folder.fmt).option("recursiveFileLookup", "true").load(folder.path)
         counts.append(count_rows(df).select(F.lit(folder.label).alias("dataset"), "total_rows"))
     result = counts[0]
     for more in counts[1:]:

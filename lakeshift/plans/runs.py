@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift.functions.states import SUCCEEDED_STATE, invalid_state_reason, verdict
 from lakeshift.operators.basic import count_rows
@@ -148,6 +149,12 @@ def split_status_rows(status: DataFrame, target: str) -> tuple[str, str]:
     return f"{target}/table=clean", f"{target}/table=quarantine"
 
 
+def read_split_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one of the tables of `split_status_rows`; one that got no rows is empty."""
+    target, _, table = path.rpartition("/table=")
+    return spark.read.schema(schema.add("table", "string")).parquet(target).where(F.col("table") == table).drop("table")
+
+
 def late_status_rows(status: DataFrame) -> DataFrame:
     """Observations that arrived after a newer observation of the same application.
 
@@ -319,9 +326,10 @@ def dedupe_status_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_status_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Split the status table into clean and quarantine tables; return the quarantine table."""
-    _, quarantine = split_status_rows(_status(spark, root), work_dir(spark, "validated-status"))
-    return spark.read.parquet(quarantine)
+    """Split the status table into clean and quarantine tables; return the quarantine table, empty if all rows are valid."""
+    status = _status(spark, root)
+    _, quarantine = split_status_rows(status, work_dir(spark, "validated-status"))
+    return read_split_table(spark, quarantine, validate_status_rows(status).schema)
 
 
 def late_status_rows_job(spark: SparkSession, root: str) -> DataFrame:

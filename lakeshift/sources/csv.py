@@ -45,28 +45,49 @@ class SelfOverwriteError(RuntimeError):
     """Raised when an export would overwrite files the exported table is read from."""
 
 
-def _qualify(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _qualify(spark: SparkSession, path) -> str:
+    """The full address of a path, given as text or as a Hadoop path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path) if isinstance(path, str) else path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return str(hadoop_path.getFileSystem(conf).makeQualified(hadoop_path).toString()).rstrip("/")
 
 
+def _file_sources(df: DataFrame) -> list:
+    """The file listings behind a table, those of cached tables and of subqueries included."""
+    plan = df._jdf.queryExecution().analyzed()
+    subqueries = plan.subqueriesAll()
+    found = []
+    for part in [plan, *(subqueries.apply(i) for i in range(subqueries.size()))]:
+        leaves = part.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                found.append(leaf.relation().location())
+    return found
+
+
 def assert_not_input_of(df: DataFrame, target: str) -> None:
-    """Raise SelfOverwriteError if any file `df` reads lies in `target` or below it.
+    """Raise SelfOverwriteError if `df` reads any file in `target` or below it.
 
     Overwriting such a target would first empty it and then fail to read the deleted input.
-    The check uses the file list Spark already holds for planning; nothing is touched.
+    The folders a table reads are compared; single files are looked at only if the target lies
+    inside one of those folders. Nothing is touched.
     """
     spark = df.sparkSession
     qualified_target = _qualify(spark, target)
-    for input_file in df.inputFiles():
-        qualified_input = _qualify(spark, input_file)
-        if qualified_input == qualified_target or qualified_input.startswith(qualified_target + "/"):
-            raise SelfOverwriteError(
-                f"refusing to overwrite {target}: the exported table reads its input "
-                f"file {input_file} from that folder"
-            )
+
+    def refuse_if_inside(path) -> None:
+        source = _qualify(spark, path)
+        if source == qualified_target or source.startswith(qualified_target + "/"):
+            raise SelfOverwriteError(f"refusing to overwrite {target}: the exported table reads {source} from that folder")
+
+    for location in _file_sources(df):
+        roots = location.rootPaths()
+        for root in (roots.apply(i) for i in range(roots.size())):
+            refuse_if_inside(root)
+            if qualified_target.startswith(_qualify(spark, root) + "/"):
+                uri, path = spark.sparkContext._jvm.java.net.URI, spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+                for file in location.inputFiles():  # addresses with encoded characters
+                    refuse_if_inside(path(uri(file)))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
@@ -91,4 +112,4 @@ def read_csv_lossless(spark: SparkSession, path: str, schema: StructType | str)
     Multi-line parsing reads each file in one task, so parallelism comes from the number of
     part files the export wrote.
     """
-    return spark.read.schema(schema).options(**LOSSLESS_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**LOSSLESS_READ_OPTIONS).option("recursiveFileLookup", "true").csv(path)

@@ -10,6 +10,7 @@ once per micro-batch epoch, which a replayed epoch rewrites identically.
 
 from lakeshift.streaming.jobs import (
     read_snapshot,
+    read_stored_once,
     start_classify_runs,
     start_completions_per_hour,
     start_dedupe_status,
@@ -23,6 +24,7 @@ from lakeshift.streaming.jobs import (
 
 __all__ = [
     "read_snapshot",
+    "read_stored_once",
     "start_classify_runs",
     "start_completions_per_hour",
     "start_dedupe_status",

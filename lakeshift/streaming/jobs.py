@@ -15,10 +15,6 @@ from lakeshift.operators.keyed import latest_per_key
 from lakeshift.sources.csv import LOSSLESS_WRITE_OPTIONS
 
 APP_KEY = ["namespace", "name"]
-# How far behind the newest observation a late status row may still arrive.
-LATE_ROW_DELAY = "3 days"
-# How far out of arrival order a repeated delivery may come.
-REDELIVERY_DELAY = "1 hour"
 _EPOCH_PREFIX = "epoch="
 
 
@@ -27,8 +23,8 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: StructType, max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """Stream the files landing in `path`, with the schema declared up front."""
-    reader = spark.readStream.format(fmt).schema(schema).options(**options)
+    """Stream the files landing in `path` or folders below it, with the schema declared up front."""
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true").options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
@@ -84,6 +80,38 @@ def _keep_latest(keys: list[str], order: list[str], values: list[str]):
     return merge
 
 
+# ---- rows stored once --------------------------------------------------------------------
+
+_DAY = "received_day"
+
+
+def _store_once(target: str):
+    """foreachBatch function appending the observations that `target` does not hold yet.
+
+    Copies share seq and received_at, so a batch is compared only with what is stored for the
+    days its rows were received on, however late they come. A replayed batch finds its rows
+    stored and adds only what an interrupted attempt left out.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86_400)).cast("int"))
+        rows = batch.dropDuplicates(["seq", "received_at"]).withColumn(_DAY, day)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            days = [r[_DAY] for r in rows.select(_DAY).distinct().collect()]
+            stored = spark.read.schema(rows.schema).parquet(target).where(F.col(_DAY).isin(days))
+            rows = rows.join(stored.select("seq", "received_at"), ["seq", "received_at"], "left_anti").select(*rows.columns)
+        rows.write.mode("append").partitionBy(_DAY).parquet(target)
+
+    return write
+
+
+def read_stored_once(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The observations that `start_dedupe_status` or `start_watched_history` stored; none give an empty table."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
+
+
 # ---- jobs --------------------------------------------------------------------------------
 
 
@@ -100,7 +128,7 @@ def start_running_count(spark: SparkSession, source: str, schema: StructType, ta
 def start_fetch_records(spark: SparkSession, source: str, schema: StructType, value, target: str, checkpoint: str,
                         column: str = "name", available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append the records of ORC files landing in `source` whose `column` equals `value` to a Parquet table."""
-    matches = filter_equals(file_stream(spark, source, "orc", schema), column, value)
+    matches = filter_equals(file_stream(spark, source, "orc", schema, pathGlobFilter="*.orc"), column, value)
     writer = matches.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
@@ -117,18 +145,13 @@ def start_export_csv(spark: SparkSession, source: str, schema: StructType, targe
 
 def start_dedupe_status(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Store each status observation once, dropping repeated deliveries even across micro-batches.
-
-    A repeated delivery is an exact copy, so it carries the same seq and received_at. The
-    deduplication state is keyed by both and expires behind a watermark on received_at, so
-    state stays bounded however long the stream runs. The stream is expected in arrival
-    (received_at) order: a row more than REDELIVERY_DELAY behind the newest received_at seen
-    is treated as a copy of one already stored and dropped. A copy shares its original's
-    received_at, so it lands beside it in that order however late it was redelivered.
+    """Store each status observation once, however late it or a copy of it arrives.
+
+    Read the result with `read_stored_once`. No observation is dropped for being late and no
+    state is kept in the stream; the stored table itself tells what has been seen.
     """
     rows = file_stream(spark, source, "parquet", schema)
-    unique = rows.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicates(["seq", "received_at"])
-    writer = unique.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_once(target))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -187,16 +210,12 @@ def start_completions_per_hour(spark: SparkSession, source: str, schema: StructT
                                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep each instance's first completion time, by observed_at, in a snapshot table keyed by app_uid.
 
-    The aggregation is windowed by the hour of observed_at behind a watermark that accepts
-    rows up to three days late, so its state is released as event time moves on; the
-    snapshot keeps the earliest completion per instance across windows and batches.
+    The snapshot keeps the earliest completion per instance across batches, so rows count by
+    observed_at however late they arrive.
     """
     rows = file_stream(spark, source, "parquet", schema)
-    completed = rows.where((F.col("state") == F.lit(SUCCEEDED_STATE)) & F.col("app_uid").isNotNull())
-    firsts = completed.withWatermark("observed_at", LATE_ROW_DELAY).groupBy(
-        F.window("observed_at", "1 hour"), "app_uid"
-    ).agg(F.min(F.struct("observed_at", "namespace")).alias("_first")).select(
-        "app_uid", F.col("_first.observed_at").alias("completed_at"), F.col("_first.namespace").alias("namespace")
+    firsts = rows.where((F.col("state") == F.lit(SUCCEEDED_STATE)) & F.col("app_uid").isNotNull()).select(
+        "app_uid", F.col("observed_at").alias("completed_at"), "namespace"
     )
 
     def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -207,7 +226,7 @@ def start_completions_per_hour(spark: SparkSession, source: str, schema: StructT
             "app_uid", "_f.completed_at", "_f.namespace"
         )
 
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _merge_into_snapshot(table, merge)
     )
     return _trigger(writer, available_now, interval).start()
@@ -227,7 +246,7 @@ def completions_per_hour(first_completions: DataFrame) -> DataFrame:
 
 def start_watched_history(spark: SparkSession, source: str, schema: StructType, watches: DataFrame, target: str,
                           checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Store, once each, the streamed observations of applications some watch can look at.
+    """Store, once each, the streamed observations of applications some watch can look at (see `read_stored_once`).
 
     An observation is kept when its (namespace, name) is an exact target or starts with a
     prefix target; the name's prefixes are equi-joined with the watched prefixes (a fixed
@@ -246,6 +265,5 @@ def start_watched_history(spark: SparkSession, source: str, schema: StructType,
         ~targets["_whole_only"] | keyed["_whole"]
     )
     relevant = keyed.join(targets, matches, "left_semi").select(*rows.columns)
-    unique = relevant.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicates(["seq", "received_at"])
-    writer = unique.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    writer = relevant.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_once(target))
     return _trigger(writer, available_now, interval).start()

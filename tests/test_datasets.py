@@ -102,3 +102,11 @@ def test_command_line_count_and_fetch(spark, people_edge, scratch, capsys):
     out = capsys.readouterr().out
     assert f"Total Rows: {people_edge.count()}" in out and "Exported rows: 2" in out
     assert out.count("Alice") >= 2
+
+
+def test_rows_in_nested_folders_are_counted(spark, scratch):
+    spark.range(10).write.parquet(f"{scratch}/data")
+    spark.range(10).write.parquet(f"{scratch}/data/more/below")
+    assert datasets.count_dataset_rows(spark, f"{scratch}/data").first().total_rows == 20
+    folder = datasets.DatasetFolder("data", f"{scratch}/data", "parquet")
+    assert datasets.count_each_dataset(spark, [folder]).first().total_rows == 20

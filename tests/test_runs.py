@@ -142,3 +142,13 @@ def test_queue_wait_time_needs_both_states_in_order(spark):
     ])
     got = [(r.app_uid, r.wait_seconds) for r in runs.queue_wait_time(status).collect()]
     assert got == [(1, 30.0)]
+
+
+def test_quarantine_is_empty_when_every_row_is_valid(spark, scratch):
+    schema = "namespace string, name string, observed_at timestamp, seq bigint, state string"
+    now = dt.datetime(2024, 2, 1)
+    for states, quarantined in ((["RUNNING"], 0), (["bogus", None], 2), ([], 0)):
+        folder = f"{scratch}/tables{len(states)}"
+        spark.createDataFrame([("ns", "a", now, i, s) for i, s in enumerate(states)], schema).write.parquet(f"{folder}/app_status.parquet")
+        found = runs.validate_status_rows_job(spark, folder)
+        assert found.count() == quarantined and found.columns[-1] == "reason"

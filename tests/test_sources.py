@@ -115,6 +115,24 @@ def test_export_onto_its_own_input_is_refused_and_files_stay(spark, people_edge,
     assert read_csv_lossless(spark, f"{scratch}/elsewhere", table.schema).count() == table.count()
 
 
+def test_export_guard_sees_encoded_names_cached_tables_and_subqueries(spark, people_edge, scratch):
+    folder = f"{scratch}/my data%20"
+    people_edge.write.parquet(folder)
+    before = sorted(os.listdir(folder))
+    plain, cached = read_parquet(spark, folder), read_parquet(spark, folder).cache()
+    cached.count()
+    plain.createOrReplaceTempView("people_in_folder")
+    nested = spark.sql("SELECT (SELECT max(id) FROM people_in_folder) AS top")
+    for table in (plain, cached, nested):
+        with pytest.raises(SelfOverwriteError):
+            write_csv(table, folder)
+    with pytest.raises(SelfOverwriteError):
+        write_csv(read_parquet(spark, scratch, recursiveFileLookup="true"), folder)
+    assert sorted(os.listdir(folder)) == before
+    write_csv(read_parquet(spark, scratch, recursiveFileLookup="true"), f"{scratch}/new")
+    cached.unpersist()
+
+
 def test_lossless_options_name_a_header_and_null_marker():
     assert LOSSLESS_WRITE_OPTIONS["header"] == "true"
     assert LOSSLESS_WRITE_OPTIONS["nullValue"] not in ("", '""')

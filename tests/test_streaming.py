@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def test_dedupe_and_validate_write_each_row_once(spark, scratch):
     deduped, judged = f"{scratch}/once", f"{scratch}/judged"
     everything = _run_batches(spark, scratch, lambda landing: streaming.start_dedupe_status(
         spark, landing, schema, deduped, f"{scratch}/ck1"))
-    assert _set(spark.read.parquet(deduped), "*") == _set(everything.distinct(), "*")
+    assert _set(streaming.read_stored_once(spark, deduped, schema), "*") == _set(everything.distinct(), "*")
     landing = f"{scratch}/landing"
     q = streaming.start_validate_status(spark, landing, schema, judged, f"{scratch}/ck2")
     q.awaitTermination()
@@ -88,6 +89,24 @@ def test_dedupe_and_validate_write_each_row_once(spark, scratch):
     assert sorted((r.seq, r.reason) for r in quarantined.collect()) == [(5, "missing_state"), (8, "unknown_state")]
 
 
+def test_observations_are_stored_once_however_late_they_arrive(spark, scratch):
+    """Made-up deliveries: newest first, days apart, in nested folders, with copies, then all of them once more."""
+    day = lambda d: dt.datetime(2024, 2, d, 12)
+    rows = [("ns", "app", day(d), d, "RUNNING", d, day(d)) for d in (20, 5, 12, 1)]
+    names = "namespace string, name string, observed_at timestamp, seq bigint, state string, app_uid bigint, received_at timestamp"
+    watches = spark.createDataFrame([("ns", "exact", "app")], "namespace string, match_mode string, target string")
+    schema = spark.createDataFrame([], names).schema
+    for batch in ([rows[0]], [rows[1], rows[1]], [rows[2], rows[0]], [rows[3]], rows):
+        folder = f"{scratch}/landing/part{len(os.listdir(f'{scratch}/landing')) if os.path.exists(f'{scratch}/landing') else 0}"
+        spark.createDataFrame(batch, names).write.parquet(folder)
+        streaming.start_dedupe_status(spark, f"{scratch}/landing", schema, f"{scratch}/once", f"{scratch}/ck1").awaitTermination()
+        streaming.start_watched_history(spark, f"{scratch}/landing", schema, watches, f"{scratch}/watched", f"{scratch}/ck2").awaitTermination()
+    # A new checkpoint reads every file again and stores nothing twice.
+    streaming.start_dedupe_status(spark, f"{scratch}/landing", schema, f"{scratch}/once", f"{scratch}/ck3").awaitTermination()
+    for table in ("once", "watched"):
+        assert sorted(r.seq for r in streaming.read_stored_once(spark, f"{scratch}/{table}", schema).collect()) == [1, 5, 12, 20]
+
+
 def test_completions_per_hour_counts_first_completion_by_event_time(spark, scratch):
     schema = spark.createDataFrame([], STATUS_SCHEMA).schema
     table = f"{scratch}/firsts"
