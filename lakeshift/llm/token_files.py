@@ -1,12 +1,13 @@
-"""Token-id files for training: flat unsigned 32-bit ids and 64-bit document offsets.
+"""Token-id files for training: flat unsigned ids and 64-bit document offsets.
 
 Every partition of the ordered documents becomes three little-endian files:
 
-* `<part>.bin`: the ids of its documents in a row, each document closed by an end id
+* `<part>.bin`: the ids of its documents in a row, each document closed by an end id; ids take 16
+  bits if the whole vocabulary fits, else 32
 * `<part>.idx`: signed 64-bit offsets into those ids, one for each document and the total
 * `<part>.doc`: the signed 64-bit document ids
 
-A table lists the parts with their sizes. The sum of the sizes before a part is its base, so
+A table lists the parts with their sizes and the bytes of an id. The sum of the sizes before a part is its base, so
 the position of any document in the whole corpus is its part's base plus its offset.
 """
 
@@ -32,7 +33,7 @@ from lakeshift.session import load_table, work_dir
 
 END_ID = 2
 NO_DOCUMENT_ID = -(2**63)
-PARTS_SCHEMA = "part int, file string, documents bigint, tokens bigint"
+PARTS_SCHEMA = "part int, file string, documents bigint, tokens bigint, id_bytes int"
 
 # How byte-level encodings part a text before they merge bytes, for texts of familiar characters.
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
@@ -44,7 +45,7 @@ _encoders: dict[str, Encoder] = {}
 
 
 class Encoder:
-    """Encodes texts as little-endian 32-bit ids with a tokenizer file.
+    """Encodes texts as little-endian ids of `id_bytes` bytes with a tokenizer file.
 
     Byte-level encodings treat the pieces of a text one by one, so the tokenizer encodes each
     distinct piece once and its ids are reused wherever the piece occurs again.
@@ -52,6 +53,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self.id_bytes = 2 if max(self._tokenizer.get_vocab().values(), default=0) < 2**16 else 4
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         pre = spec.get("pre_tokenizer") or {}
@@ -64,15 +66,15 @@ class Encoder:
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [np.array(x.ids, dtype=f"<u{self.id_bytes}").tobytes() for x in found]
 
     def _encode_pieces(self, pieces: list[str]) -> None:
         """Learn the ids of new pieces. Words with a space before them part again when joined, so one call does for all."""
         words = [p for p in pieces if _SPACED_WORD.fullmatch(p)]
         if words:
             found = self._tokenizer.encode("".join(words), add_special_tokens=False)
-            ids, cuts = np.array(found.ids, dtype="<u4").tobytes(), np.flatnonzero(np.diff(np.array(found.word_ids))) + 1
-            cuts = [0, *(cuts * 4).tolist(), len(ids)]
+            ids, cuts = np.array(found.ids, dtype=f"<u{self.id_bytes}").tobytes(), np.flatnonzero(np.diff(np.array(found.word_ids))) + 1
+            cuts = [0, *(cuts * self.id_bytes).tolist(), len(ids)]
             self._ids.update((word, ids[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
         rest = [p for p in pieces if p not in self._ids]
         self._ids.update(zip(rest, self._encode_all(rest)))
@@ -103,7 +105,8 @@ def _write_part(folder: str, tokenizer: str, end_id: int):
         files.create_dir(place, recursive=True)
         # A repeated attempt writes files of its own; only those of the one that Spark accepts are listed.
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}"
-        encode, end = _encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
+        encoder = _encoder(tokenizer)
+        end = end_id.to_bytes(encoder.id_bytes, "little")
         documents = total = 0
         with (
             files.open_output_stream(f"{place}/{name}.bin") as ids,
@@ -115,16 +118,16 @@ def _write_part(folder: str, tokenizer: str, end_id: int):
                 keys.write(batch.column(0).fill_null(NO_DOCUMENT_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                 ends = np.zeros(batch.num_rows, dtype="<i8")
                 for row, text in enumerate(batch.column(1)):
-                    encoded = encode(text.as_py() or "")
+                    encoded = encoder.encode(text.as_py() or "")
                     ids.write(encoded + end)
-                    total += len(encoded) // 4 + 1
+                    total += len(encoded) // encoder.id_bytes + 1
                     ends[row] = total
                 offsets.write(ends.tobytes())
                 documents += batch.num_rows
         if documents:
             yield pa.RecordBatch.from_pylist(
-                [{"part": TaskContext.get().partitionId(), "file": name, "documents": documents, "tokens": total}],
-                pa.schema([("part", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]),
+                [{"part": TaskContext.get().partitionId(), "file": name, "documents": documents, "tokens": total, "id_bytes": encoder.id_bytes}],
+                pa.schema([("part", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64()), ("id_bytes", pa.int32())]),
             )
 
     return write
@@ -155,7 +158,7 @@ def _mapped(files: pyarrow.fs.FileSystem, path: str, kind: str) -> np.ndarray:
 
 
 def read_token_files(parts: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
-    """Per document of the files: its id, start (ids before it in the corpus), n_tokens and ids_crc32."""
+    """Per document of the files: its id, start (ids before it in the corpus), n_tokens and ids_crc32 (of the ids as 32-bit numbers)."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
     based = parts.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
@@ -164,7 +167,8 @@ def read_token_files(parts: DataFrame, folder: str, id_column: str = "doc_id") -
         for batch in batches:
             for part in batch.to_pylist():
                 path = f"{place}/{part['file']}"
-                ids, offsets, keys = (_mapped(files, path + end, kind) for end, kind in ((".bin", "<u4"), (".idx", "<i8"), (".doc", "<i8")))
+                kinds = ((".bin", f"<u{part['id_bytes']}"), (".idx", "<i8"), (".doc", "<i8"))
+                ids, offsets, keys = (_mapped(files, path + end, kind) for end, kind in kinds)
                 for first in range(0, len(keys), 10_000):
                     cut = offsets[first: first + 10_001]
                     yield pa.RecordBatch.from_arrays(
@@ -172,7 +176,7 @@ def read_token_files(parts: DataFrame, folder: str, id_column: str = "doc_id") -
                             pa.array(keys[first: first + 10_000], pa.int64(), mask=keys[first: first + 10_000] == NO_DOCUMENT_ID),
                             pa.array(cut[:-1] + part["base"], pa.int64()),
                             pa.array(np.diff(cut), pa.int64()),
-                            pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cut[:-1], cut[1:])], pa.int64()),
+                            pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(cut[:-1], cut[1:])], pa.int64()),
                         ],
                         ["id", "start", "n_tokens", "ids_crc32"],
                     )
