@@ -93,8 +93,11 @@ def identify_languages(
     usable = rows.where(F.octet_length("text").between(200, TRAINING_BYTES))
     examples = {}
     for language in languages:
-        chosen = usable.where(F.col("declared") == language).select("text").orderBy(F.xxhash64("text"), "text").limit(TRAINING_ROWS)
-        examples[language] = [row["text"] for row in chosen.collect()]
+        # The smallest hashes are found first, so that no task sends other texts to the driver.
+        hashed = usable.where(F.col("declared") == language).select("text", F.xxhash64("text").alias("hash"))
+        last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_ROWS).agg(F.max("hash")).first()[0]
+        chosen = hashed.where(F.col("hash") <= F.lit(last)).select("text").distinct()
+        examples[language] = sorted(row["text"] for row in chosen.collect())
     models = rows.sparkSession.sparkContext.broadcast(train_text_models(examples))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
