@@ -23,6 +23,8 @@ from lakeshift.session import load_table
 SKETCH_SIZE = 160
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
+# Length of the parity map of a shingle set, in 64-bit words.
+PARITY_WORDS = 8
 # An estimate may fall short of the limit by so many standard errors; even a pair exactly at the
 # limit is then missed only a few times in a million.
 STANDARD_ERRORS = 4.5
@@ -38,6 +40,15 @@ def _least_estimate(union: Column) -> Column:
     return LEAST_SHARE - STANDARD_ERRORS * F.sqrt(LEAST_SHARE * (1 - LEAST_SHARE) / SKETCH_SIZE * unseen)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit map in which every shingle flips one bit.
+
+    The maps of two sets differ in no more bits than the sets differ in shingles.
+    """
+    bits = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch.column(1)):
@@ -49,8 +60,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([len(x) for x in sets], pa.int64()),
                     *(pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in sums),
                     list_column([x[:SKETCH_SIZE].view(np.int64) for x in sets], pa.int64()),
+                    list_column([_parity(x) for x in sets], pa.int64()),
                 ],
-                ["id", "n_shingles", "sum1", "sum2", "sketch"],
+                ["id", "n_shingles", "sum1", "sum2", "sketch", "parity"],
             )
 
 
@@ -91,14 +103,20 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFr
     )
 
 
-def _can_agree(n: Column, left: Column, other_n: Column, other_left: Column) -> Column:
-    """Whether two documents can be similar if this is the first value they have in common."""
+def _can_agree(n: Column, left: Column, parity: Column, other_n: Column, other_left: Column, other_parity: Column) -> Column:
+    """Whether two documents can be similar if this is the first value they have in common.
+
+    As many values as similar documents share must be left from here on, and their parity maps
+    must not differ in more bits than similar sets differ in shingles.
+    """
     union = (n + other_n) / (1 + LEAST_SHARE)
-    return F.least(left, other_left) >= _least_estimate(union) * F.least(union, F.lit(SKETCH_SIZE)) - 1e-6
+    common = _least_estimate(union) * F.least(union, F.lit(SKETCH_SIZE)) - 1e-6
+    differing = sum(F.bit_count(parity[i].bitwiseXOR(other_parity[i])) for i in range(PARITY_WORDS))
+    return (F.least(left, other_left) >= common) & (differing <= (1 - LEAST_SHARE) * union + 1e-6)
 
 
 def _rare_values(sketches: DataFrame) -> DataFrame:
-    """Rows (value, id, n_shingles, left) of the inverted lists that can show a similar pair.
+    """Rows (value, id, n_shingles, parity, left) of the inverted lists that can show a similar pair.
 
     Similar documents share most of their retained values, so they also share one of the rarest,
     taken over little more than the part that may differ. Values that only one document retains
@@ -117,10 +135,10 @@ def _rare_values(sketches: DataFrame) -> DataFrame:
     # The part that may differ, and one more; less the values that no other document retains.
     taken = (F.size("values") - agreeing + 1).cast("int")
     return (
-        shared.join(sketches.select("id", "n_shingles"), "id")
+        shared.join(sketches.select("id", "n_shingles", "parity"), "id")
         .withColumn("taken", taken).where("taken > 0")
-        .select("id", "n_shingles", F.size("values").alias("size"), F.posexplode(F.slice("values", 1, F.col("taken"))))
-        .select(F.col("col.value").alias("value"), "id", "n_shingles", (F.col("size") - F.col("pos")).alias("left"))
+        .select("id", "n_shingles", "parity", F.size("values").alias("size"), F.posexplode(F.slice("values", 1, F.col("taken"))))
+        .select(F.col("col.value").alias("value"), "id", "n_shingles", "parity", (F.col("size") - F.col("pos")).alias("left"))
     )
 
 
@@ -143,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     sketched = written(
-        docs.mapInArrow(_sketches, f"id {id_type}, n_shingles bigint, sum1 bigint, sum2 bigint, sketch array<bigint>"),
+        docs.mapInArrow(_sketches, f"id {id_type}, n_shingles bigint, sum1 bigint, sum2 bigint, sketch array<bigint>, parity array<bigint>"),
         "sketches",
     )
     docs = docs.where("id IS NOT NULL")
@@ -155,10 +173,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     leaders = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
     index = written(_rare_values(leaders), "rare-values")
-    least_edited = F.max(F.struct("left", "id", "n_shingles")).alias("first")
+    least_edited = F.max(F.struct("left", "id", "n_shingles", "parity")).alias("first")
+    meeting = ["n_shingles", "left", "parity"]
     met = (
         index.join(index.groupBy("value").agg(least_edited), "value")
-        .where((F.col("id") != F.col("first.id")) & _can_agree(F.col("n_shingles"), F.col("left"), F.col("first.n_shingles"), F.col("first.left")))
+        .where((F.col("id") != F.col("first.id")) & _can_agree(*(F.col(f"{side}{c}") for side in ("", "first.") for c in meeting)))
         .groupBy("id", F.col("first.id").alias("a")).agg(F.count(F.lit(1)).alias("n"))
     )
     stars = met.groupBy("id").agg(F.max(F.struct("n", "a"))["a"].alias("a"))
@@ -166,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     groups = components(stars)
     index = index.join(groups, F.col("id") == F.col("node"), "left").select(
-        "value", "id", "n_shingles", "left", F.coalesce("component", "id").alias("group")
+        "value", "id", *meeting, F.coalesce("component", "id").alias("group")
     )
     index = written(index, "grouped-values")
     # Of two members of different groups, one at least lies outside the largest group of a list.
@@ -176,11 +195,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where("groups > 1").select("value", "largest")
     )
     mixed = index.join(largest, "value")
-    outside = mixed.where("group <> largest").select("value", *(F.col(c).alias(f"x_{c}") for c in ("id", "n_shingles", "left", "group")))
+    outside = mixed.where("group <> largest").select("value", *(F.col(c).alias(f"x_{c}") for c in ("id", *meeting, "group")))
     pairs = (
         mixed.join(outside, "value")
         .where((F.col("group") != F.col("x_group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("x_id"))))
-        .where(_can_agree(F.col("n_shingles"), F.col("left"), F.col("x_n_shingles"), F.col("x_left")))
+        .where(_can_agree(*(F.col(f"{side}{c}") for side in ("", "x_") for c in meeting)))
         .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
     )
     rest = _confirmed(pairs, docs, leaders)
