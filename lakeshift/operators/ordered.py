@@ -33,7 +33,13 @@ _LOCAL = "_scan_local"
 _TOTAL = "_scan_total"
 _CARRY = "_scan_carry"
 
-_AGGREGATES = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
+_AGGREGATES = {"max": (F.max, F.greatest), "min": (F.min, F.least), "sum": (F.sum, _plus)}
 
 
 def _as_order(expr: str | Column) -> Column:
@@ -50,11 +56,11 @@ def prefix_aggregate(
     out: str = "prefix_value",
     chunks: int | None = None,
 ) -> DataFrame:
-    """Add `out`: the max or min of `value` over the same key's rows up to this row in `order`.
+    """Add `out`: the max, min or sum of `value` over the same key's rows up to this row in `order`.
 
     With `inclusive` the row itself counts; otherwise only rows strictly before it (rows
     tied in `order` must then be interchangeable). Nulls are ignored, so rows carrying a null
-    `value` act as probes that read the running result. Key columns must not be null.
+    `value` act as probes that read the running result. A sum over no rows is 0. Key columns must not be null.
     `chunks` defaults to the session's shuffle partition count.
     """
     if how not in _AGGREGATES:

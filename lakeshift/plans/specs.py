@@ -100,18 +100,25 @@ def _is_secret_key(key) -> F.Column:
     return F.contains(key, F.lit(SECRET_KEY_MARKER))
 
 
-def spec_inline_secrets(specs: DataFrame) -> DataFrame:
-    """(app_uid, conf_key) of every inline storage account key, with the account it unlocks; never the value."""
+def inline_keys(specs: DataFrame) -> DataFrame:
+    """Inline storage account keys: app_uid, namespace, name, conf_key, account and the secret value.
+
+    For use inside a job only; what a job returns, logs or writes must not hold `value`.
+    """
     entries = specs.select("app_uid", "namespace", "name", F.explode("spark_conf").alias("entry"))
     key = F.col("entry.key")
     value = F.col("entry.value")
     secrets = entries.where(
         _is_secret_key(key) & F.endswith(key, F.lit(SECRET_KEY_SUFFIX)) & value.isNotNull() & (value != F.lit(""))
-    ).select("app_uid", key.alias("conf_key"), "namespace", "name").distinct()
+    ).select("app_uid", key.alias("conf_key"), "namespace", "name", value.alias("value"))
     start = F.instr("conf_key", SECRET_KEY_MARKER) + F.lit(len(SECRET_KEY_MARKER))
     length = F.length("conf_key") - F.lit(len(SECRET_KEY_SUFFIX)) - start + F.lit(1)
-    account = F.substring(F.col("conf_key"), start, F.greatest(length, F.lit(0)))
-    return secrets.select("app_uid", "conf_key", "namespace", "name", account.alias("account"))
+    return secrets.withColumn("account", F.substring(F.col("conf_key"), start, F.greatest(length, F.lit(0))))
+
+
+def spec_inline_secrets(specs: DataFrame) -> DataFrame:
+    """(app_uid, conf_key) of every inline storage account key, with the account it unlocks; never the value."""
+    return inline_keys(specs).select("app_uid", "conf_key", "namespace", "name", "account").distinct()
 
 
 def redact_spec_secrets(specs: DataFrame) -> DataFrame:
