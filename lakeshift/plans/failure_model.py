@@ -2,11 +2,11 @@
 
 Labels come from the status table: an instance whose current state is a failing final state
 ('FAILED', 'UNKNOWN', 'SUBMISSION_FAILED') is a failure, one that 'COMPLETED' is a success;
-instances still pending have no label yet and are not used for training. Features are read
-from the spec only (categorical settings, parsed resource requests, counts of arguments and
-settings, and the naming and version checks). The model is a Spark ML pipeline (string
-indexing, one-hot encoding, class-weighted logistic regression), trained distributed on the
-earlier submissions and judged on the later ones, the way it would score new submissions.
+instances still pending have no label yet: they are scored but not learned from. Features are
+read from the spec only (categorical settings, parsed resource requests, counts of arguments and
+settings, and the naming and version checks). The model is a Spark ML pipeline (hashed features
+and a logistic regression), trained distributed on four fifths of the labelled submissions; the
+rest is held out to judge it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,12 @@ NUMERIC = [
     "allowed_retries", "argument_count", "conf_count", "has_inline_key", "bad_name", "version_mismatch",
     "missing_resources",
 ]
-# Share of labelled submissions, oldest first, used for training; the rest is held out.
-TRAIN_SHARE = 0.8
+# One in so many labelled submissions is held out, chosen by a hash of its id.
+HELD_OUT_ONE_IN = 5
+# Length of the hashed feature vector; categories need no dictionary, however many there are.
+HASHED_FEATURES = 1 << 12
+# Penalty on the size of coefficients: without a signal the model stays close to the failure share.
+PENALTY = 0.02
 
 
 def _category(value) -> F.Column:
@@ -86,44 +90,16 @@ def labelled_specs(specs: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def failure_pipeline() -> Pipeline:
-    """Indexing, one-hot encoding and class-weighted logistic regression over the spec features."""
-    indexed = [f"{c}_index" for c in CATEGORICAL]
-    encoded = [f"{c}_vector" for c in CATEGORICAL]
+    """Feature hashing and logistic regression over the spec features."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
-                           elasticNetParam=0.0, maxIter=50, standardization=True),
+        FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=PENALTY, elasticNetParam=1.0, maxIter=50),
     ])
 
 
-def _with_class_weights(train: DataFrame) -> DataFrame:
-    """Weight each class by the inverse of its share, so the rarer outcome is not ignored."""
-    share = train.agg(F.avg("label")).scalar()
-    return train.withColumn("weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / (1.0 - share)))
-
-
 def train_failure_model(labelled: DataFrame) -> PipelineModel:
     """Fit the pipeline on labelled specs."""
-    return failure_pipeline().fit(_with_class_weights(labelled.where(F.col("label").isNotNull())))
-
-
-def predict_failures(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """app_uid, submitted_at, failure_probability and predicted_failure for spec feature rows."""
-    scored = model.transform(features)
-    probability = F.get(vector_to_array(F.col("probability")), 1)
-    return scored.select(
-        "app_uid", "submitted_at", probability.alias("failure_probability"),
-        (probability >= F.lit(0.5)).alias("predicted_failure"), *([c for c in ("label",) if c in features.columns]),
-    )
-
-
-def split_by_time(labelled: DataFrame, train_share: float = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
-    """Earlier labelled submissions for training, later ones held out (cut at a submitted_at quantile)."""
-    known = labelled.where(F.col("label").isNotNull())
-    cutoff = known.agg(F.percentile_approx("submitted_at", train_share, 10_000)).scalar()
-    return known.where(F.col("submitted_at") <= cutoff), known.where(F.col("submitted_at") > cutoff)
+    return failure_pipeline().fit(labelled.where(F.col("label").isNotNull()))
 
 
 def held_out_auc(predictions: DataFrame) -> float:
@@ -133,20 +109,33 @@ def held_out_auc(predictions: DataFrame) -> float:
 
 
 def predict_run_failure(specs: DataFrame, status: DataFrame) -> DataFrame:
-    """Train on earlier submissions, predict the later ones; returns predictions with the actual outcome.
+    """The probability of failure of every submission, pending ones included.
 
-    The labelled features (a join of the specs with every instance's current state) are
-    written once as a table, since the cut-off, the class weights, the encoders and the
-    regression each pass over them.
+    Returns one row per spec: app_uid, failed (null while pending), held_out (whether a finished
+    submission was kept out of the training; null while pending), failure_probability, and
+    baseline_probability, the share of failures among the rows learned from. Until there are both
+    failures and successes to learn from, every probability is that share (0.5 without any rows).
+
+    The labelled features (a join of the specs with every instance's current state) are written
+    once as a table, since the share, the regression and the scores each pass over them.
     """
     spark = specs.sparkSession
     stored = work_dir(spark, "labelled-specs")
-    labelled_specs(specs, status).write.parquet(stored)
-    train, held_out = split_by_time(spark.read.parquet(stored))
-    model = train_failure_model(train)
-    predictions = predict_failures(model, held_out)
-    return predictions.select(
-        "app_uid", "submitted_at", (F.col("label") == 1.0).alias("failed"), "failure_probability", "predicted_failure"
+    held_out = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64("app_uid"), F.lit(HELD_OUT_ONE_IN)) == 0)
+    labelled_specs(specs, status).withColumn("held_out", held_out).write.parquet(stored)
+    labelled = spark.read.parquet(stored)
+    train = labelled.where("NOT held_out")
+    share = train.agg(F.avg("label")).first()[0]
+    if share is None or share in (0.0, 1.0):
+        share = 0.5 if share is None else share
+        scored = labelled.withColumn("failure_probability", F.lit(share))
+    else:
+        scored = train_failure_model(train).transform(labelled).withColumn(
+            "failure_probability", F.get(vector_to_array(F.col("probability")), 1)
+        )
+    return scored.select(
+        "app_uid", (F.col("label") == 1.0).alias("failed"), "held_out", "failure_probability",
+        F.lit(share).alias("baseline_probability"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Failure prediction learns a planted signal and scores later submissions."""
+"""Failure prediction learns a planted signal and scores every submission."""
 
 from __future__ import annotations
 
@@ -36,20 +36,39 @@ def test_planted_signal_is_learned_and_held_out_auc_is_high(spark):
             [], "3.5.1", ("OnFailure", 2, 10, 1, 10), (1, "1g", "sa"),
             (2, rng.choice([1, 2, 4]), "1.5g" if bad_memory else "2g"), [], [],
         ))
-        status.append((uid, start + dt.timedelta(hours=uid, minutes=5), uid, "FAILED" if fails else "COMPLETED"))
+        status.append((uid, start + dt.timedelta(hours=uid, minutes=5), uid, "RUNNING" if uid % 10 == 0 else "FAILED" if fails else "COMPLETED"))
     spec_df = spark.createDataFrame(specs, SPEC_SCHEMA)
     status_df = spark.createDataFrame(status, "app_uid bigint, observed_at timestamp, seq bigint, state string")
     predictions = failure_model.predict_run_failure(spec_df, status_df)
-    assert predictions.columns == ["app_uid", "submitted_at", "failed", "failure_probability", "predicted_failure"]
-    assert predictions.count() == 120
-    assert predictions.agg(F.min("submitted_at")).first()[0] > start + dt.timedelta(hours=470)
-    auc = failure_model.held_out_auc(predictions.withColumn("label", F.col("failed").cast("double")))
-    assert auc > 0.95
-    accuracy = predictions.agg(F.avg((F.col("failed") == F.col("predicted_failure")).cast("double"))).first()[0]
-    assert accuracy > 0.9
+    assert predictions.columns == ["app_uid", "failed", "held_out", "failure_probability", "baseline_probability"]
+    assert predictions.count() == 600
+    pending = predictions.where("failed IS NULL")
+    assert pending.where("held_out IS NULL AND failure_probability BETWEEN 0 AND 1").count() == 60
+    held_out = predictions.where("held_out")
+    assert 70 <= held_out.count() <= 150
+    assert failure_model.held_out_auc(held_out.withColumn("label", F.col("failed").cast("double"))) > 0.95
+    model, baseline = log_losses(held_out)
+    assert model <= 0.5 * baseline
 
 
-def test_runs_on_the_tables(spark, sf001):
+def log_losses(predictions):
+    """Mean log loss of the model's probabilities and of the plain share of failures."""
+    losses = [
+        F.avg(-F.log(F.greatest(F.when(F.col("failed"), F.col(p)).otherwise(1 - F.col(p)), F.lit(1e-15))))
+        for p in ("failure_probability", "baseline_probability")
+    ]
+    return predictions.agg(*losses).first()
+
+
+def test_without_outcomes_every_probability_is_even(spark, sf0001):
+    specs = spark.read.parquet(f"{sf0001}/app_specs.parquet")
+    status = spark.read.parquet(f"{sf0001}/app_status.parquet").where("false")
+    rows = failure_model.predict_run_failure(specs, status).collect()
+    assert len(rows) == specs.count() and {tuple(r)[1:] for r in rows} == {(None, None, 0.5, 0.5)}
+
+
+def test_no_worse_than_the_failure_share_without_a_signal(spark, sf001):
     predictions = failure_model.predict_run_failure_job(spark, sf001)
-    rows = predictions.collect()
-    assert rows and all(0.0 <= r.failure_probability <= 1.0 for r in rows)
+    model, baseline = log_losses(predictions.where("held_out"))
+    print("log loss", model, baseline, predictions.where("held_out").count())
+    assert model <= 1.05 * baseline
