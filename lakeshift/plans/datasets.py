@@ -235,11 +235,15 @@ def dedupe_people_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_csv_default_job(spark: SparkSession, root: str) -> DataFrame:
-    """Export people as default CSV text and read it back with people's schema and default options."""
+    """Export people as default CSV text and read it back, one row per record.
+
+    Values may hold line breaks, so the text is parsed across lines. What the default text does not
+    keep stays lost: outer spaces, fractions of milliseconds, and the difference between '' and null.
+    """
     people = _people(spark, root)
     target = work_dir(spark, "people-csv-default")
     write_csv(people, target)
-    return spark.read.schema(people.schema).csv(target)
+    return spark.read.schema(people.schema).option("multiLine", "true").csv(target)
 
 
 def csv_lossless_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ pushed filters and a pruned read schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def read_parquet(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -53,11 +53,16 @@ def read_partitioned(
 ) -> DataFrame:
     """Read a dataset laid out in `column=value` folders; folder values become columns.
 
-    `partition_types` casts discovered folder columns to the given SQL types (for example
-    ``{"load_date": "date", "source_format": "string"}``). A filter on a folder column prunes
-    whole folders (`PartitionFilters` in the plan) instead of reading them.
+    `partition_types` gives folder columns their SQL types (for example
+    ``{"load_date": "date", "source_format": "string"}``); the reader then takes the values from
+    the folder names as written, so ``007`` stays that text. Types of other folder columns are
+    inferred. A filter on a folder column prunes whole folders (`PartitionFilters` in the plan)
+    instead of reading them.
     """
     df = spark.read.format(fmt).load(path)
-    for name, sql_type in (partition_types or {}).items():
-        df = df.withColumn(name, F.col(name).cast(sql_type))
-    return df
+    if not partition_types:
+        return df
+    schema = df.schema
+    for name, sql_type in partition_types.items():
+        schema[name].dataType = DataType.fromDDL(sql_type)
+    return spark.read.format(fmt).schema(schema).load(path)

@@ -79,6 +79,15 @@ def test_partitioned_folders_become_typed_columns_and_prune(spark, scratch):
     assert "PartitionFilters: [isnotnull(load_date" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
+def test_folder_values_declared_as_text_keep_their_zeros(spark, scratch):
+    rows = [(1, "007"), (2, "7.0"), (3, "x")]
+    for folder in ("t", "numbers"):
+        kept = rows if folder == "t" else rows[:2]
+        spark.createDataFrame(kept, "id bigint, code string").write.partitionBy("code").parquet(f"{scratch}/{folder}")
+        df = read_partitioned(spark, f"{scratch}/{folder}", "parquet", {"code": "string"})
+        assert sorted(tuple(r) for r in df.collect()) == kept
+
+
 def test_default_csv_is_lossy_lossless_csv_round_trips(spark, people_edge, scratch):
     write_csv(people_edge, f"{scratch}/default")
     default_back = spark.read.schema(people_edge.schema).csv(f"{scratch}/default")
