@@ -81,8 +81,11 @@ def reused_app_names(specs: DataFrame) -> DataFrame:
     return groups.where(F.col("submissions") > 1)
 
 
-def spec_resource_requests(specs: DataFrame) -> DataFrame:
-    """Driver and executor memory in MiB and total cores and memory over driver plus executors."""
+def spec_resource_requests(specs: DataFrame, *others: str) -> DataFrame:
+    """Driver and executor memory in MiB and total cores and memory over driver plus executors.
+
+    Further columns of the specs may be named and are kept after these.
+    """
     driver_mib = memory_mib(F.col("driver.memory"))
     executor_mib = memory_mib(F.col("executor.memory"))
     instances = F.col("executor.instances")
@@ -93,6 +96,7 @@ def spec_resource_requests(specs: DataFrame) -> DataFrame:
         executor_mib.alias("executor_memory_mib"),
         total_cores.alias("total_cores"),
         (driver_mib + executor_mib * instances.cast("double")).alias("total_memory_mib"),
+        *others,
     )
 
 
