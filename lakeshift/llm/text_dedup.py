@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
 # Length of the parity map of a shingle set, in 64-bit words.
 PARITY_WORDS = 8
+# Hashes are unsigned but stored as signed numbers. With the top bit flipped both sort alike, so the
+# smallest values of two sketches together are the smallest of both texts.
+_TOP_BIT = np.uint64(1 << 63)
 # An estimate may fall short of the limit by so many standard errors; even a pair exactly at the
 # limit is then missed only a few times in a million.
 STANDARD_ERRORS = 4.5
@@ -59,7 +62,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column(0).slice(texts.first_row, len(texts)),
                     pa.array([len(x) for x in sets], pa.int64()),
                     *(pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in sums),
-                    list_column([x[:SKETCH_SIZE].view(np.int64) for x in sets], pa.int64()),
+                    list_column([(x[:SKETCH_SIZE] ^ _TOP_BIT).view(np.int64) for x in sets], pa.int64()),
                     list_column([_parity(x) for x in sets], pa.int64()),
                 ],
                 ["id", "n_shingles", "sum1", "sum2", "sketch", "parity"],

@@ -63,6 +63,19 @@ def test_documents_link_exactly_where_shingles_overlap(spark, texts):
     }
 
 
+def test_copies_with_text_added_link_with_their_originals(spark):
+    rng = random.Random(8)
+    rows, expected = [], {}
+    for i in range(60):
+        base = [str(rng.randrange(10**6)) for _ in range(rng.randrange(150, 351))]
+        added = [str(rng.randrange(10**6)) for _ in range(int(len(base) * rng.uniform(0.1, 0.3)))]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(base + added))]
+        a, b = shingles(rows[-2][1]), shingles(rows[-1][1])
+        expected |= {2 * i: 2 * i, 2 * i + 1: 2 * i if 100 * len(a & b) >= 75 * len(a | b) else 2 * i + 1}
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
