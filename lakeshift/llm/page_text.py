@@ -1,10 +1,10 @@
 """Main text of web pages, taken from the containers that their host's pages agree on.
 
-Pages of one host are built alike, so they can vouch for each other. Each page scores its own
-containers by the text they hold and votes for their paths, written as tags and classes without
-numbers. The votes are counted per host, and every page is then read again: its text is what lies in
-the container with the winning path. A page without that container, or without a host, falls back
-on its own best one.
+Pages of one host are built alike, so they can vouch for each other. Each page finds the container
+that holds its whole article and votes for its path, written as tags and classes without numbers.
+The votes are counted per host, and every page is then read again. A page built in a way that many
+of its host's pages share keeps its own choice; another takes the host's most usual container. If it
+has none, or only a small part of its text lies there, or it has no host, its own choice stands.
 """
 
 from __future__ import annotations
@@ -52,43 +52,53 @@ BESIDE_NAMES = frozenset(
     "popup promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# A path with this share of a host's votes is a usual way to build its pages.
+USUAL_VOTES = 0.2
+# Links up to this share of a container's text are few.
+MOST_LINKS = 0.1
+# A host's container counts on a page only if it holds this share of the page's text.
+LEAST_HELD = 0.1
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_beside(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in BESIDE or tag == "header" and not any(step.startswith(("article", "main")) for step in path):
-        return True
+def _is_beside(tag: str, path: list[str]) -> bool:
+    return tag in BESIDE or tag == "header" and not any(step.startswith(("article", "main")) for step in path)
+
+
+def _beside_names(tag: str, attributes: str) -> frozenset[str]:
+    """The words in an element's names that mark text beside the article."""
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return frozenset()
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(word.lower() in BESIDE_NAMES for word in _WORDS.findall(names))
+    return BESIDE_NAMES.intersection(word.lower() for word in _WORDS.findall(names))
 
 
-def _blocks(html: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str]]:
-    """The text blocks of a page outside of what lies beside the article.
+def _pieces(html: str) -> Iterator[tuple[tuple[str, ...], list[tuple[str, frozenset[str], bool]]]]:
+    """The text blocks of a page, without elements that by their kind lie beside the article.
 
-    Each comes with the containers around it, outermost first, as pairs of a number and a path.
+    Each comes with the paths of the containers around it, outermost first. Its pieces of text come
+    with the names around them that may mark text beside the article, and whether they are in a link.
     """
     tags: list[str] = []  # open elements, and for each its step of the path and whether it is left out
     path: list[str] = []
     hidden: list[bool] = []
-    around: list[tuple[int, str] | None] = []
-    text: list[str] = []
-    number = 0
+    names: list[frozenset[str]] = []
+    around: list[str | None] = []
+    text: list[tuple[str, frozenset[str], bool]] = []
 
     def finished():
-        block = " ".join(unescape("".join(text)).split())
+        block = text.copy()
         text.clear()
         return [(tuple(a for a in around if a), block)] if block else []
 
     def close(to: int):
-        for stack in (tags, path, hidden, around):
+        for stack in (tags, path, hidden, names, around):
             del stack[to:]
 
     for found in _MARKUP.finditer(html):
         if found["text"] is not None:
             if not (hidden and hidden[-1]):
-                text.append(found["text"])
+                text.append((found["text"], names[-1] if names else frozenset(), "a" in tags))
             continue
         if found["tag"] is None:
             continue
@@ -100,7 +110,7 @@ def _blocks(html: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str]]:
                 close(len(tags) - 1 - tags[::-1].index(tag))
             continue
         if tag == "br":
-            text.append(" ")
+            text.append((" ", frozenset(), False))
         if tag in VOID:
             continue
         if tag in BLOCKS and "p" in tags:
@@ -115,43 +125,89 @@ def _blocks(html: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str]]:
         classes = sorted({re.sub(r"\d+", "", c) for c in (named[1] or named[2] or named[3] or "").split()} - {""}) if named else []
         tags.append(tag)
         path.append(".".join([tag, *classes]))
-        hidden.append(bool(hidden and hidden[-1]) or _is_beside(tag, attributes, path[:-1]))
-        number += 1
-        around.append((number, "/".join(path)) if tag in CONTAINERS else None)
+        hidden.append(bool(hidden and hidden[-1]) or _is_beside(tag, path[:-1]))
+        named_beside = _beside_names(tag, attributes)
+        names.append(names[-1] | named_beside if names else named_beside)
+        around.append("/".join(path) if tag in CONTAINERS else None)
     yield from finished()
 
 
-def _scores(html: str) -> dict[str, float]:
-    """How well each container path of a page does: the characters of its blocks, less for each container between."""
-    scores: dict[str, float] = defaultdict(float)
-    for around, block in _blocks(html):
-        for distance, (_, path) in enumerate(reversed(around)):
-            scores[path] += len(block) / 2**distance
-            if distance == 3:
-                break
-    return scores
-
+def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The text blocks of a page outside of what lies beside the article.
 
-def _text(html: str, winner: str | None) -> str:
-    blocks = list(_blocks(html))
-    paths = {path for around, _ in blocks for _, path in around}
-    if winner not in paths:
-        scores = _scores(html)
-        winner = max(sorted(scores), key=scores.__getitem__) if scores else None
-    return "\n\n".join(block for around, block in blocks if winner is None or any(path == winner for _, path in around))
+    Each comes with the paths of the containers around it, outermost first, and its characters in
+    links. A name that most of the page's text lies under is part of the layout and hides nothing.
+    """
+    pieces = list(_pieces(html))
+    total, under = 0, defaultdict(int)
+    for _, block in pieces:
+        for text, names, _ in block:
+            size = len(text.strip())
+            total += size
+            for name in names:
+                under[name] += size
+    beside = {name for name, size in under.items() if 2 * size <= total}
+    found = []
+    for around, block in pieces:
+        shown = [(text, linked) for text, names, linked in block if not names & beside]
+        joined = " ".join(unescape("".join(text for text, _ in shown)).split())
+        if joined:
+            found.append((around, joined, sum(len(text.strip()) for text, linked in shown if linked)))
+    return found
+
+
+def _article_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
+    """The path of the container that holds a page's whole article, or None without any container.
+
+    It begins with the one that has most text close to it. Wider ones that add text take its place,
+    until one adds mainly links and not just a few. An article element is complete.
+    """
+    scores: dict[str, float] = defaultdict(float)
+    held: dict[str, int] = defaultdict(int)
+    linked: dict[str, int] = defaultdict(int)
+    outside: dict[str, tuple[str, ...]] = {}
+    for around, block, in_links in blocks:
+        for i, path in enumerate(around):
+            scores[path] += len(block) / 2 ** (len(around) - 1 - i)
+            held[path] += len(block)
+            linked[path] += in_links
+            outside[path] = around[:i]
+    if not scores:
+        return None
+    chosen = max(sorted(scores), key=scores.__getitem__)
+    for path in reversed(outside[chosen]):
+        if chosen.rsplit("/", 1)[-1].split(".")[0] == "article":
+            break
+        links = linked[path] - linked[chosen]
+        plain = held[path] - held[chosen] - links
+        if links > max(plain, MOST_LINKS * held[path]):
+            break
+        if plain > 0:
+            chosen = path
+    return chosen
+
+
+def _text(html: str, usual: list[str] | None) -> str:
+    """The article of a page; `usual` are the usual paths of its host, the most frequent one first."""
+    blocks = _blocks(html)
+    chosen = _article_path(blocks)
+    if usual and chosen not in usual:
+        held = sum(len(block) for around, block, _ in blocks if usual[0] in around)
+        if held and held >= LEAST_HELD * sum(len(block) for _, block, _ in blocks):
+            chosen = usual[0]
+    return "\n\n".join(block for around, block, _ in blocks if chosen is None or chosen in around)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shares of a page's score by path, added up over the pages of a batch."""
+    """How many pages of a batch have their article under each path, by host."""
     for batch in batches:
-        votes: dict[tuple[str, str], float] = defaultdict(float)
+        votes: dict[tuple[str, str], int] = defaultdict(int)
         for host, html in zip(batch.column(0), batch.column(1)):
-            scores = _scores(html.as_py())
-            total = sum(scores.values())
-            for path, score in scores.items():
-                votes[host.as_py(), path] += score / total
+            path = _article_path(_blocks(html.as_py()))
+            if path is not None:
+                votes[host.as_py(), path] += 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(votes.values(), pa.float64())],
+            [pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(votes.values(), pa.int64())],
             ["host", "path", "vote"],
         )
 
@@ -177,13 +233,17 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """
     host = F.lower(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), F.nullif(host, F.lit("")).alias("host"))
-    votes = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "html").mapInArrow(_votes, "host string, path string, vote double")
-    votes = votes.groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("vote"))
+    votes = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "html").mapInArrow(_votes, "host string, path string, vote bigint")
+    votes = written(votes.groupBy("host", "path").agg(F.sum("vote").alias("vote")), "path-votes")
     # With equal votes the shorter path wins: it holds the other if they lie in each other.
-    winners = written(votes.groupBy("host").agg(F.max_by("path", F.struct("vote", -F.length("path"), "path")).alias("path")), "host-paths")
+    rank = F.struct("vote", -F.length("path"), "path")
+    hosts = votes.groupBy("host").agg(F.max_by("path", rank).alias("first"), F.sum("vote").alias("total"))
+    usual = votes.join(hosts, "host").where((F.col("path") == F.col("first")) | (F.col("vote") >= USUAL_VOTES * F.col("total")))
+    usual = usual.groupBy("host").agg(F.sort_array(F.collect_list(rank), asc=False)["path"].alias("paths"))  # 5 at most
+    usual = written(usual, "host-paths")
     id_type = pages.schema["id"].dataType.simpleString()
     return (
-        pages.join(winners, "host", "left").select("id", "url", "html", "path")
+        pages.join(usual, "host", "left").select("id", "url", "html", "paths")
         .mapInArrow(_extracted, f"id {id_type}, url string, text string, n_chars bigint")
         .withColumnsRenamed({"id": id_column, "url": url_column})
     )

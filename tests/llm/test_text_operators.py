@@ -9,7 +9,7 @@ import pytest
 from lakeshift.llm.decontamination import contained_items
 from lakeshift.llm.languages import identify_languages
 from lakeshift.llm.licenses import license_notices
-from lakeshift.llm.page_text import extract_main_text
+from lakeshift.llm.page_text import _text, extract_main_text
 from lakeshift.llm.toxicity import fit_on, score_toxicity
 
 
@@ -30,6 +30,23 @@ def test_page_text_follows_the_host_and_leaves_out_what_lies_beside(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_page_text_keeps_headline_lead_and_end_around_longer_parts():
+    part = f"<section><p>{'long ' * 60}</section>"
+    page = f"<body><nav>no</nav><article><h1>Head</h1><p>Lead.</p>{part}{part}<p>End.</p></article><div>Imprint</div>"
+    whole = ["Head", "Lead.", ("long " * 60).strip(), ("long " * 60).strip(), "End."]
+    assert _text(page, None).split("\n\n") == whole
+    split = f'<body><div class="lead">Lead.</div><div class="body">{"long " * 60}</div><div><a href="/">Other pages</a></div>'
+    assert _text(split, None).startswith("Lead.\n\nlong")
+    # Pages of another make hold the usual container of their host only as a small part.
+    assert _text(f'<body><div class="box">Short</div><p>{"long " * 60}', ["body/div.box"]).startswith("Short\n\nlong")
+
+
+def test_page_text_is_kept_under_names_of_the_layout():
+    widget = '<div class="elementor-widget-container">{}</div>'
+    page = f'<body>{widget.format("<h1>Head</h1>")}{widget.format("<p>" + "long " * 60)}<div class="social">Follow us</div>'
+    assert _text(page, None) == "Head\n\n" + ("long " * 60).strip()
+
+
 def test_license_places_and_labels(spark):
     rows = [
         (1, "Released UNDER the MIT-license. under the mit license"),
