@@ -25,8 +25,11 @@ from lakeshift.llm.tables import components, written
 from lakeshift.session import load_table
 
 LEAST_COSINE = 0.98
-# Independent turns of the space, and the mean number of caps a vector lies in under each.
+# Independent turns of the space with two blocks, and how many more each further block takes: caps
+# of more blocks are spread less evenly, so two near vectors share one under fewer of the turns.
 TURNS = 4
+TURNS_PER_BLOCK = 6
+# The mean number of caps a vector lies in under each turn.
 CAPS = 24
 # The number of directions grows with the data, so that a cap holds about as many vectors at any size.
 DIRECTIONS_PER_VECTOR = 16
@@ -42,6 +45,11 @@ def code_sizes(n_vectors: int) -> tuple[int, ...]:
     return (2 ** int(np.ceil(np.log2(needed) / blocks)),) * blocks
 
 
+def turns(sizes: tuple[int, ...]) -> int:
+    """How many turns of the space find practically all near vectors with codes of these sizes."""
+    return TURNS + TURNS_PER_BLOCK * (len(sizes) - 2)
+
+
 @lru_cache(maxsize=64)
 def _filters(width: int, sizes: tuple[int, ...], turn: int) -> tuple[np.ndarray, list[np.ndarray], list[slice], float]:
     """A random rotation, the code and the coordinates of each block, and the height of the caps."""
@@ -119,10 +127,10 @@ def _capped(sizes: tuple[int, ...]):
                     # Short vectors get zeros as further coordinates, which change no cosine.
                     padded = np.zeros((len(at), max(width, 4 * len(sizes))))
                     padded[:, :width] = vectors
-                    for turn in range(TURNS):
+                    for turn in range(turns(sizes)):
                         rows, numbers = caps(padded, sizes, turn)
                         yield pa.RecordBatch.from_arrays(
-                            [part.column(0).take(pa.array(rows)), pa.array(numbers * TURNS + turn, pa.int64())], ["group", "cap"]
+                            [part.column(0).take(pa.array(rows)), pa.array(numbers * turns(sizes) + turn, pa.int64())], ["group", "cap"]
                         )
 
     return find

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.llm.embedding_dedup import caps, code_sizes, near_vectors
+from lakeshift.llm.embedding_dedup import caps, code_sizes, near_vectors, turns
 from lakeshift.llm.tables import components
 from lakeshift.llm.text_dedup import near_duplicates
 
@@ -124,3 +124,23 @@ def test_caps_meet_for_vectors_at_the_limit():
         first, second = (set(zip(*(x.tolist() for x in caps(v, code_sizes(20_000), turn)))) for v in (a, b))
         met |= {row for row, _ in first & second}
     assert len(met) >= 2997
+
+
+@pytest.mark.parametrize("n_vectors", [100_000, 1_000_000, 10_000_000])
+def test_caps_meet_as_often_in_large_tables(n_vectors):
+    rng = np.random.default_rng(5)
+    a, b = rng.standard_normal((2, 1000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    sizes = code_sizes(n_vectors)
+    apart = np.arange(1000)
+    for turn in range(turns(sizes)):
+        met = set()
+        for rows in np.array_split(apart, len(apart) // 250 + 1):
+            first, second = (set(zip(*(x.tolist() for x in caps(v[rows], sizes, turn)))) for v in (a, b))
+            met |= {rows[row] for row, _ in first & second}
+        apart = np.array([row for row in apart if row not in met], dtype=int)
+        if not len(apart):
+            break
+    assert len(apart) <= 1
