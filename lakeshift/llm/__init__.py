@@ -13,6 +13,9 @@ that applies it to the Parquet tables of a folder:
 * `licenses`: licence notices by a positional index of rare words
 * `decontamination`: benchmark items inside documents
 * `languages`: language identification from text, declared language, address and host
+* `collocations`: phrases whose words stand together more often than chance has it
+* `source_divergence`: how far sources differ in their words, and each one's typical terms
+* `source_mixing`: documents repeated so that their sources reach target weights
 
 `arrays` and `tables` hold what several of them share.
 """

@@ -1,8 +1,8 @@
-"""Written intermediate tables and connected components."""
+"""Written intermediate tables, row numbers and connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.session import work_dir
@@ -19,6 +19,25 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """Adds `number`: the place of each row in the given order, from 0.
+
+    The rows are sorted into ranges; each range is numbered on its own and starts where the rows of all
+    earlier ranges end, so no task sees more than its range.
+    """
+    in_range = 33  # bits that hold a row's place in its partition
+    ranges = written(df.orderBy(*order).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("number", in_range)
+    sizes = ranges.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    starts, start = [], 0
+    for size in sizes:
+        starts.append((size["part"], start))
+        start += size["n"]
+    starts = df.sparkSession.createDataFrame(starts, "part bigint, start bigint")
+    place = F.col("number").bitwiseAND(F.lit((1 << in_range) - 1))
+    return ranges.join(F.broadcast(starts), part == F.col("part")).withColumn("number", F.col("start") + place).drop("part", "start")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected graph whose links are the columns `a` and `b`.
 
