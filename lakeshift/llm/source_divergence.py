@@ -20,8 +20,8 @@ from lakeshift.session import load_table
 
 LEAST_DOCUMENTS = 3
 TERMS_PER_SOURCE = 200
-# Text that a worker adds up before it hands on its counts.
-_SLICE_BYTES = 4 << 20
+# Counts that a worker adds up before it hands them on; they take some 100 MB.
+_MOST_COUNTS = 400_000
 
 # Terms are runs of letters: A-Z, taken as a-z, and everything outside ASCII. All else parts them.
 _TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
@@ -42,22 +42,22 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "source", "term", "n", "docs"],
             )
 
+    counts, held = defaultdict(lambda: (Counter(), Counter())), 0
     for batch in batches:
-        counts, size = defaultdict(lambda: (Counter(), Counter())), 0
         for lang, text, copies in zip(*batch.columns):
             text = text.as_buffer().to_pybytes()
             terms = Counter(text.translate(_TERM_BYTES).split())
             for copy in copies.as_py():
                 n, docs = counts[lang.as_py(), copy["source"]]
-                times = copy["n"]
+                times, before = copy["n"], len(n)
                 n.update(terms if times == 1 else {term: times * count for term, count in terms.items()})
                 docs.update(terms.keys() if times == 1 else dict.fromkeys(terms, times))
-            size += len(text)
-            if size >= _SLICE_BYTES:
+                held += len(n) - before
+            if held >= _MOST_COUNTS:
                 yield from rows(counts)
                 counts.clear()
-                size = 0
-        yield from rows(counts)
+                held = 0
+    yield from rows(counts)
 
 
 def _share(count: str, total: str, kept: str) -> Column:
@@ -115,19 +115,27 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     empty table gives an empty result.
     """
     texts = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     # Copies are counted within each source before a text's sources meet, so a much repeated text is one row for each source.
-    copies = texts.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("n"))
-    collapsed = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    counts = collapsed.mapInArrow(_term_counts, "lang string, source string, term string, n bigint, docs bigint")
-    counts = written(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_total"))
-    terms = written(counts.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
-    totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("terms"))
+    copies = texts.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    collapsed = texts.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(copies, ["lang", "digest"])
+    counts = collapsed.select("lang", "text", "copies").mapInArrow(_term_counts, "lang string, source string, term string, n bigint, docs bigint")
+    # Partitioned by term, the counts are added up and gathered without another shuffle.
+    counts = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    users = counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("users")
+    )
+    users = written(users.where(F.col("docs") >= least_documents), "kept-terms")
+
+    langs = users.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_total"))
+    totals = users.select("lang", F.explode("users").alias("user")).groupBy("lang", "user.source").agg(
+        F.sum("user.n").alias("total"), F.count(F.lit(1)).alias("terms")
+    )
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.na.fill(0, ["total", "terms", "kept", "lang_total"]).withColumn("absent", _share("0", "total", "kept"))
     groups = written(groups, "sources")
+    terms = users.select("lang", "term", "lang_n", F.explode("users").alias("user")).select("lang", "term", "lang_n", "user.*")
     terms = terms.join(groups.drop("terms"), ["lang", "source"]).withColumn("share", _share("n", "total", "kept"))
 
     typical = terms.withColumn("lang_share", _share("lang_n", "lang_total", "kept")).where("share > lang_share").select(
