@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.session import work_dir
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets queries that run inside remove their shuffle files when they end, not when memory is next cleared."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once under the shared checkpoint folder and return the table read back.
 
     This cuts the lineage: what several later steps read is computed once, and a lost executor
-    costs a re-read of shared files instead of a recomputation.
+    costs a re-read of shared files instead of a recomputation. The shuffle files behind the table
+    are removed once it is written.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

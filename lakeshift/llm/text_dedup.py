@@ -119,14 +119,15 @@ def _can_agree(n: Column, left: Column, parity: Column, other_n: Column, other_l
 
 
 def _rare_values(sketches: DataFrame) -> DataFrame:
-    """Rows (value, id, n_shingles, parity, left) of the inverted lists that can show a similar pair.
+    """Rows (value, id, n_shingles, parity, left, earlier) of the inverted lists that can show a similar pair.
 
     Similar documents share most of their retained values, so they also share one of the rarest,
     taken over little more than the part that may differ. Values that only one document retains
     lead nowhere but fill that part first: a text of its own leaves no rows here, nor does a copy
     with too many edits, and passages repeated in many documents, being the most frequent, come
     last. `left` counts the document's shared values from this one on in that order: if it is the
-    first value two documents have in common, they cannot have more.
+    first value two documents have in common, they cannot have more. `earlier` holds the document's
+    values before this one, cut to 32 bits, which tell whether it is the first.
     """
     values = sketches.select("id", F.explode("sketch").alias("value"))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -135,13 +136,17 @@ def _rare_values(sketches: DataFrame) -> DataFrame:
     )
     size = F.least("n_shingles", F.lit(SKETCH_SIZE))
     agreeing = F.ceil(_least_estimate(F.col("n_shingles") / LEAST_SHARE) * size - 1e-6)
+    earlier = F.transform(F.slice("values", 1, F.col("pos")), lambda v: F.shiftright(v["value"], 16).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     # The part that may differ, and one more; less the values that no other document retains.
     taken = (F.size("values") - agreeing + 1).cast("int")
     return (
         shared.join(sketches.select("id", "n_shingles", "parity"), "id")
         .withColumn("taken", taken).where("taken > 0")
-        .select("id", "n_shingles", "parity", F.size("values").alias("size"), F.posexplode(F.slice("values", 1, F.col("taken"))))
-        .select(F.col("col.value").alias("value"), "id", "n_shingles", "parity", (F.col("size") - F.col("pos")).alias("left"))
+        .select("id", "n_shingles", "parity", "values", F.posexplode(F.slice("values", 1, F.col("taken"))))
+        .select(
+            F.col("col.value").alias("value"), "id", "n_shingles", "parity",
+            (F.size("values") - F.col("pos")).alias("left"), earlier.alias("earlier"),
+        )
     )
 
 
@@ -188,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     groups = components(stars)
     index = index.join(groups, F.col("id") == F.col("node"), "left").select(
-        "value", "id", *meeting, F.coalesce("component", "id").alias("group")
+        "value", "id", *meeting, "earlier", F.coalesce("component", "id").alias("group")
     )
     index = written(index, "grouped-values")
     # Of two members of different groups, one at least lies outside the largest group of a list.
@@ -198,12 +203,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where("groups > 1").select("value", "largest")
     )
     mixed = index.join(largest, "value")
-    outside = mixed.where("group <> largest").select("value", *(F.col(c).alias(f"x_{c}") for c in ("id", *meeting, "group")))
+    outside = mixed.where("group <> largest").select("value", *(F.col(c).alias(f"x_{c}") for c in ("id", *meeting, "earlier", "group")))
     pairs = (
         mixed.join(outside, "value")
         .where((F.col("group") != F.col("x_group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("x_id"))))
         .where(_can_agree(*(F.col(f"{side}{c}") for side in ("", "x_") for c in meeting)))
-        .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
+        # Each pair passes once, at the first value it has in common.
+        .where(~F.arrays_overlap("earlier", "x_earlier"))
+        .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b"))
     )
     rest = _confirmed(pairs, docs, leaders)
 
