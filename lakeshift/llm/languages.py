@@ -17,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.llm.arrays import mix, text_slices
@@ -27,8 +28,10 @@ from lakeshift.session import load_table
 # The text models are fitted on at most so many rows of each language, none longer than this.
 TRAINING_ROWS = 400
 TRAINING_BYTES = 20_000
-# A language needs this share of the rows that declare one, so there are at most 200.
-LEAST_SHARE = 0.005
+# A language needs so many different training texts, however large the table is. Of more languages than
+# can be told apart at once, the most frequent are known; texts in others count as unknown.
+LEAST_TEXTS = 5
+MOST_LANGUAGES = 200
 LEAST_CONFIDENCE = 0.5
 
 SEQUENCE_BYTES = 4
@@ -52,14 +55,46 @@ def _sequences(data: np.ndarray) -> np.ndarray:
     return (mix(joined) % np.uint64(TABLE_SIZE)).astype(np.int64)
 
 
-def train_text_models(texts: dict[str, list[str]]) -> np.ndarray:
-    """Log-likelihood ratios of byte sequences: one row a language, against the mean over languages."""
-    counts = np.zeros((len(texts), TABLE_SIZE))
-    for row, examples in enumerate(texts.values()):
-        for part in text_slices(pa.array(examples, pa.large_string())):
-            counts[row] += np.bincount(_sequences(part.data), minlength=TABLE_SIZE)
+def _training_texts(rows: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages with enough texts to learn from, and a bounded choice of these: (declared, text).
+
+    Texts are chosen by the smallest hashes of each language, all languages in the same passes.
+    """
+    texts = rows.where(F.col("declared").isNotNull() & F.octet_length("text").between(200, TRAINING_BYTES))
+    hashes = texts.select("declared", F.xxhash64("text").alias("hash")).distinct()
+    common = hashes.groupBy("declared").count().where(F.col("count") >= LEAST_TEXTS)
+    languages = sorted(r["declared"] for r in common.orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect())
+    rank = F.row_number().over(Window.partitionBy("declared").orderBy("hash"))
+    first = hashes.where(F.col("declared").isin(languages)).withColumn("rank", rank).where(F.col("rank") <= TRAINING_ROWS)
+    last = first.groupBy("declared").agg(F.max("hash").alias("last"))  # one row a language
+    chosen = texts.join(F.broadcast(last), "declared").where(F.xxhash64("text") <= F.col("last"))
+    return languages, chosen.select("declared", "text").distinct()
+
+
+def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language in batch.column(0).unique():
+            own = batch.filter(pc.equal(batch.column(0), language))
+            for part in text_slices(own.column(1)):
+                places, counts = np.unique(_sequences(part.data), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language.as_py()] * len(places)), pa.array(places), pa.array(counts)], ["declared", "place", "n"]
+                )
+
+
+def train_text_models(languages: list[str], texts: DataFrame) -> np.ndarray:
+    """Log-likelihood ratios of byte sequences: one row a language, against the mean over languages.
+
+    A last row stands for unknown languages, in which all sequences are equally likely: it wins where a
+    text is full of sequences that no language knows.
+    """
+    counts = np.zeros((len(languages), TABLE_SIZE))
+    found = texts.mapInArrow(_count_sequences, "declared string, place bigint, n bigint").groupBy("declared", "place").agg(F.sum("n").alias("n")).toArrow()
+    row = pc.index_in(found["declared"], pa.array(languages, pa.string()))
+    counts[row.to_numpy(), found["place"].to_numpy()] = found["n"].to_numpy()
     shares = (counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * TABLE_SIZE)
-    return np.log(shares) - np.log(shares.mean(0))
+    mean = shares.mean(0)
+    return np.log(np.vstack([shares, np.full(TABLE_SIZE, 1 / TABLE_SIZE)]) / mean)
 
 
 def _host(address: Column) -> Column:
@@ -75,30 +110,21 @@ def identify_languages(
 
     `declared` is the language a page or record claims, `address` its address or the name of its
     source. Either may be null or wrong and then counts for little. Languages are those that at
-    least one row in 200 declares. A row is accepted if its text has a letter and its confidence
-    is 0.5 or more. Null and empty texts get the language their surroundings suggest and are not
+    least five different texts of some length declare, whatever their share. A text that fits none of
+    them has a null language. A row is accepted if its text has a letter, its language is known and the
+    confidence is 0.5 or more. Null and empty texts get the language their surroundings suggest and are not
     accepted; without any declared language in the table, all languages are null and nothing is.
     """
     as_column = lambda x: F.col(x) if isinstance(x, str) else x
     known = F.nullif(F.lower(F.trim(as_column(declared))), F.lit(""))
     rows = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), known.alias("declared"), F.nullif(_host(as_column(address)), F.lit("")).alias("host"))
     id_type = rows.schema["id"].dataType.simpleString()
-    total = rows.where("declared IS NOT NULL").count()
-    common = rows.where("declared IS NOT NULL").groupBy("declared").count().where(F.col("count") >= LEAST_SHARE * total)
-    languages = sorted(row["declared"] for row in common.collect())  # 200 at most
+    languages, texts = _training_texts(rows)
     if not languages:
         nothing = F.lit(None).cast("string")
         return rows.select(F.col("id").alias(id_column), nothing.alias("language"), F.lit(0.0).alias("confidence"), "declared", F.lit(False).alias("accepted"))
 
-    usable = rows.where(F.octet_length("text").between(200, TRAINING_BYTES))
-    examples = {}
-    for language in languages:
-        # The smallest hashes are found first, so that no task sends other texts to the driver.
-        hashed = usable.where(F.col("declared") == language).select("text", F.xxhash64("text").alias("hash"))
-        last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_ROWS).agg(F.max("hash")).first()[0]
-        chosen = hashed.where(F.col("hash") <= F.lit(last)).select("text").distinct()
-        examples[language] = sorted(row["text"] for row in chosen.collect())
-    models = rows.sparkSession.sparkContext.broadcast(train_text_models(examples))
+    models = rows.sparkSession.sparkContext.broadcast(train_text_models(languages, texts))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +141,7 @@ def identify_languages(
 
     read_rows = written(rows.mapInArrow(read, f"id {id_type}, declared string, host string, has_letters boolean, text_odds array<double>"), "text-odds")
 
-    each = range(len(languages))
+    each = range(len(languages) + 1)  # the last one is unknown
 
     def shares(odds: Column) -> Column:
         """Probabilities from log-odds."""
@@ -166,9 +192,11 @@ def identify_languages(
     joined = joined.select("id", "declared", "has_letters", total_odds.alias("odds")).select("id", "declared", "has_letters", normal(shares(F.col("odds"))).alias("posterior"))
     confidence = F.array_max("posterior")
     best = F.array_position("posterior", confidence).cast("int")
+    is_known = best <= len(languages)
     return joined.select(
-        F.col("id").alias(id_column), F.element_at(F.array(*map(F.lit, languages)), best).alias("language"),
-        confidence.alias("confidence"), "declared", (F.col("has_letters") & (confidence >= LEAST_CONFIDENCE)).alias("accepted"),
+        F.col("id").alias(id_column), F.get(F.array(*map(F.lit, languages)), best - 1).alias("language"),
+        confidence.alias("confidence"), "declared",
+        (F.col("has_letters") & is_known & (confidence >= LEAST_CONFIDENCE)).alias("accepted"),
     )
 
 

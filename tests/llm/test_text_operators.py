@@ -129,3 +129,24 @@ def test_toxic_documents_and_spans_are_found_in_held_out_rows(spark, labelled):
     scored = score_toxicity(odd, tagger).collect()
     assert [r.predicted for r in scored] == [0, 0, 1, 0] and scored[2].spans[0].start == 4
     assert fit_on(labelled, labelled.where("toxic = 0")).document[0] < 0
+
+
+def _invented(language: int, n: int, seed: int) -> list[str]:
+    """Made-up texts of a language with its own syllables."""
+    rng = random.Random(language)
+    words = ["".join(rng.choices(["ka", "lo", "mi", "ren", "st", "ou", "ze", "th", "ü", "wy", "pf", "ja"], k=3)) + rng.choice("aeiouxq") for _ in range(80)]
+    rng = random.Random(seed)
+    return [" ".join(rng.choices(words, k=80)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("common", [400, 2000])
+def test_rare_languages_are_recognised_and_unseen_ones_not_accepted(spark, common):
+    rows = [(text, "aa") for text in _invented(1, common, 1)] + [(text, "bb") for text in _invented(2, 8, 2)]
+    other_letters = str.maketrans("abcdefghijklmnopqrstuvwxyzü", "nopqrstuvwxyzabcdefghijklmö")
+    rows += [(text.translate(other_letters), None) for text in _invented(3, 6, 3)] + [(text, "aa") for text in _invented(2, 3, 4)]
+    docs = spark.createDataFrame([(i, *row, "src") for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = [(r.language, r.accepted) for r in identify_languages(docs).orderBy("doc_id").collect()]
+    assert found[:common] == [("aa", True)] * common
+    assert found[common:common + 8] == [("bb", True)] * 8
+    assert not any(accepted for _, accepted in found[common + 8:common + 14])
+    assert found[common + 14:] == [("bb", True)] * 3
