@@ -51,6 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+def hadoop_path(spark: SparkSession, path):
+    """A path, given as text or as a Hadoop path, and the file system it lies in."""
+    if isinstance(path, str):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 _MADE_HERE: list[str] = []
 
 

@@ -203,3 +203,38 @@ def test_lossless_csv_round_trips_random_awkward_text(spark, scratch):
     write_csv_lossless(df, f"{scratch}/random")
     back = read_csv_lossless(spark, f"{scratch}/random", df.schema)
     assert _multiset(back) == _multiset(df)
+
+
+def _names(folder: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files}
+
+
+def test_guard_sees_tables_of_other_readers_and_from_rdds(spark, people_edge, scratch):
+    folder = f"{scratch}/in put%20/people"
+    people_edge.repartition(4).write.parquet(folder)
+    files = _names(folder)
+    listed = spark.conf.get("spark.sql.sources.useV1SourceList")
+    spark.conf.set("spark.sql.sources.useV1SourceList", "csv")
+    try:
+        table = spark.read.parquet(folder)
+        rebuilt = spark.createDataFrame(table.rdd, table.schema)
+        for source in (table, rebuilt):
+            for target in (folder, f"{scratch}/in put%20"):
+                with pytest.raises(SelfOverwriteError, match="refusing to overwrite"):
+                    write_csv(source, target)
+    finally:
+        spark.conf.set("spark.sql.sources.useV1SourceList", listed)
+    assert _names(folder) == files and _names(scratch) == files
+
+
+def test_a_failed_export_leaves_the_target_as_it_was(spark, people_edge, scratch):
+    target = f"{scratch}/out"
+    write_csv(people_edge, target)
+    files = _names(scratch)
+    broken = people_edge.withColumn("age", F.expr("IF(id = 12, CAST(raise_error('made up') AS BIGINT), age)"))
+    with pytest.raises(Exception, match="made up"):
+        write_csv(broken, target)
+    assert _names(scratch) == files
+    write_csv(people_edge.where("id = 1"), target, header="true")
+    assert spark.read.option("header", "true").csv(target).count() == 1
+    assert os.listdir(scratch) == ["out"] and not files & {f for f in _names(scratch) if "part-" in f}
