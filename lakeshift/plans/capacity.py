@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshift.functions.times import utc_hour
 from lakeshift.plans.specs import SPEC_RESOURCE_REQUESTS_SQL, spec_resource_requests
 from lakeshift.session import load_table
 
@@ -27,7 +28,7 @@ def peak_cluster_demand(specs: DataFrame, status: DataFrame) -> DataFrame:
         F.coalesce("total_memory_mib", F.lit(0.0)).alias("memory"),
     ).distinct()
     an_hour = F.expr("INTERVAL 1 HOUR")
-    hours = F.sequence(F.date_trunc("hour", "first"), F.date_trunc("hour", "last"), an_hour)
+    hours = F.sequence(utc_hour("first"), utc_hour("last"), an_hour)
     parts = requests.join(spans, "app_uid").select("*", F.explode(hours).alias("hour"))
 
     next_hour = F.col("hour") + an_hour

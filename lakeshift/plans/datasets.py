@@ -7,7 +7,6 @@ deduplication of re-delivered files, and exports that read back unchanged.
 
 from __future__ import annotations
 
-import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,8 +31,6 @@ from lakeshift.sources.literal import from_rows
 from lakeshift.sources.object_store import authenticate_from_env
 from lakeshift.session import load_table, table_path, work_dir
 
-log = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 20
 PREVIEW_ORDER = ("person_id", "loaded_at", "source_path")
 SAMPLE_FRACTION = 0.01
@@ -53,12 +50,10 @@ def count_dataset_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_and_report(spark: SparkSession, path: str) -> DataFrame:
-    """Count the Parquet dataset at `path`, log 'Total Rows: N', and return the count as a table."""
-    counted = count_dataset_rows(spark, path)
-    line = f"Total Rows: {counted.first()['total_rows']}"
-    log.info(line)
-    print(line)
-    return counted
+    """Count the Parquet dataset at `path` once, print 'Total Rows: N' to the job's log, and return the count as a table."""
+    total = count_dataset_rows(spark, path).first()["total_rows"]
+    print(f"Total Rows: {total}")
+    return spark.createDataFrame([(total,)], "total_rows long")
 
 
 def count_dataset_main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -113,9 +108,9 @@ def export_matches_csv(spark: SparkSession, source_root: str, value, target: str
 
 
 def export_dataset_csv(spark: SparkSession, source: str, target: str, fmt: str = "orc") -> DataFrame:
-    """Convert a whole ORC or Parquet dataset into a CSV folder; return it read back."""
+    """Convert a whole ORC or Parquet dataset, nested folders included, into a CSV folder; return it read back."""
     reader = {"orc": read_orc, "parquet": read_parquet}[fmt]
-    return export_csv(reader(spark, source), target)
+    return export_csv(reader(spark, source, recursiveFileLookup="true"), target)
 
 
 def export_rows(spark: SparkSession, rows: Sequence[Sequence], schema, path: str, show: bool = False) -> DataFrame:

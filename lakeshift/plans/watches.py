@@ -6,9 +6,9 @@ A watch in mode 'exact' names one application; a watch in mode 'prefix' follows
 application name in its namespace that starts with the target as literal text (case-sensitive;
 '_' and '%' are ordinary characters; the empty prefix matches every name).
 
-Prefix matching is an equi-join: every distinct application name is expanded into its prefixes
-(one row per length, bounded by the name's length) and joined to the watched prefixes on
-(namespace, prefix). No pair of names and prefixes is ever formed without an equal key.
+The smallest name under a prefix is found in one ordered scan (`first_names`). Where all names under a
+prefix matter, each name is cut to the lengths that watched prefixes have and joined with them on
+(namespace, prefix), so no name is paired with a prefix it does not start with.
 """
 
 from __future__ import annotations
@@ -37,22 +37,37 @@ def name_prefix_candidates(names: DataFrame, prefixes: DataFrame) -> DataFrame:
     `names` carries namespace and name (plus any extra columns, kept); `prefixes` carries
     namespace and prefix.
     """
-    watched_namespaces = prefixes.select("namespace").distinct()
-    expanded = names.join(watched_namespaces, "namespace", "left_semi").withColumn(
-        "_prefix_length", F.explode(F.sequence(F.lit(0), F.length("name")))
-    ).withColumn("prefix", F.expr("substring(name, 1, _prefix_length)")).drop("_prefix_length")
-    return expanded.join(prefixes.distinct(), ["namespace", "prefix"], "inner")
+    prefixes = prefixes.distinct()
+    lengths = prefixes.groupBy("namespace").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    expanded = names.join(lengths, "namespace").withColumn("_length", F.explode("_lengths")).where(F.col("_length") <= F.length("name"))
+    expanded = expanded.withColumn("prefix", F.expr("substring(name, 1, _length)")).drop("_length", "_lengths")
+    return expanded.join(prefixes, ["namespace", "prefix"], "inner")
+
+
+def first_names(names: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(namespace, prefix, name): for each distinct prefix the smallest name of its namespace that starts with it, or null.
+
+    All names that start with a prefix follow it directly in order of text. The first name at or above
+    the prefix is therefore the answer, or there is none: one ordered scan over names and prefixes together
+    finds it, and no name is expanded into its prefixes.
+    """
+    prefixes = prefixes.select("namespace", "prefix").distinct()
+    both = names.select("namespace", F.col("name").alias("text"), "name").unionByName(
+        prefixes.withColumnRenamed("prefix", "text"), allowMissingColumns=True
+    ).withColumn("is_prefix", F.col("name").isNull())
+    # From the greatest text down, a name comes before a prefix equal to it.
+    order = [F.col("text").desc(), F.col("is_prefix").asc()]
+    above = prefix_aggregate(both, ["namespace"], order, F.col("name"), "min", out="above").where("is_prefix")
+    return above.select(
+        "namespace", F.col("text").alias("prefix"), F.when(F.startswith("above", "text"), F.col("above")).alias("name")
+    )
 
 
 def match_watch_prefixes(watches: DataFrame, status: DataFrame) -> DataFrame:
     """Per distinct prefix watch: the smallest matching name, its current state, whether it completed."""
-    prefixes = watches.where(F.col("match_mode") == F.lit(PREFIX)).select(
-        "namespace", F.col("target").alias("prefix")
-    ).distinct()
-    candidates = name_prefix_candidates(_names(status), prefixes)
-    first = candidates.groupBy("namespace", "prefix").agg(F.min("name").alias("name"))
+    prefixes = watches.where(F.col("match_mode") == F.lit(PREFIX)).select("namespace", F.col("target").alias("prefix"))
     latest = latest_per_key(status, APP_KEY, LATEST_ORDER, ["state"]).select("namespace", "name", "state")
-    answered = prefixes.join(first, ["namespace", "prefix"], "left").join(latest, ["namespace", "name"], "left")
+    answered = first_names(_names(status), prefixes).join(latest, ["namespace", "name"], "left")
     return answered.select(
         "namespace",
         "prefix",
@@ -88,9 +103,9 @@ def unmatched_watches(watches: DataFrame, status: DataFrame) -> DataFrame:
     )
     prefix = watches.where(F.col("match_mode") == F.lit(PREFIX))
     prefixes = prefix.select("namespace", F.col("target").alias("prefix")).distinct()
-    matched_prefixes = name_prefix_candidates(names, prefixes).select(
+    matched_prefixes = first_names(names, prefixes).where("name IS NOT NULL").select(
         "namespace", F.col("prefix").alias("target")
-    ).distinct()
+    )
     prefix_unmatched = prefix.join(matched_prefixes, ["namespace", "target"], "left_anti")
     other = watches.where(~F.col("match_mode").isin(EXACT, PREFIX) | F.col("match_mode").isNull())
     columns = ["watch_id", "dag_id", "namespace", "match_mode", "target"]

@@ -4,12 +4,12 @@ Each `start_*` function builds a streaming query over files landing in a folder
 with a given trigger (by default: process what is available, then stop). Progress lives in the
 checkpoint folder, so a stopped query resumes where it left off: file sources remember which
 files they took, stateful operators keep their state in the state store, and sinks are either
-Spark's file sink (exactly-once through its commit log) or versioned snapshot tables written
-once per micro-batch epoch, which a replayed epoch rewrites identically.
+Spark's file sink (exactly-once through its commit log) or keyed tables with one version per micro-batch
+(`lakeshift.streaming.tables`), which a replayed batch leaves as they are.
 """
 
+from lakeshift.streaming.alerts import current_prefix_matches, read_alerts, start_watch_alerts
 from lakeshift.streaming.jobs import (
-    read_snapshot,
     read_stored_once,
     start_classify_runs,
     start_completions_per_hour,
@@ -21,8 +21,11 @@ from lakeshift.streaming.jobs import (
     start_validate_status,
     start_watched_history,
 )
+from lakeshift.streaming.tables import read_snapshot
 
 __all__ = [
+    "current_prefix_matches",
+    "read_alerts",
     "read_snapshot",
     "read_stored_once",
     "start_classify_runs",
@@ -33,5 +36,6 @@ __all__ = [
     "start_latest_state_upsert",
     "start_running_count",
     "start_validate_status",
+    "start_watch_alerts",
     "start_watched_history",
 ]

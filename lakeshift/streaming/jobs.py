@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakeshift.functions.states import SUCCEEDED_STATE, invalid_state_reason, verdict
+from lakeshift.functions.times import utc_hour
 from lakeshift.operators.basic import filter_equals
 from lakeshift.operators.keyed import latest_per_key
 from lakeshift.sources.csv import LOSSLESS_WRITE_OPTIONS
+from lakeshift.streaming.tables import ROWS, VersionedTables, each_batch, merged
 
 APP_KEY = ["namespace", "name"]
-_EPOCH_PREFIX = "epoch="
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -30,54 +29,14 @@ def file_stream(spark: SparkSession, path: str, fmt: str, schema: StructType, ma
     return reader.load(path)
 
 
-# ---- versioned snapshot tables -----------------------------------------------------------
-
-
-def _committed_epochs(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    epochs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(_EPOCH_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            epochs.append(int(name[len(_EPOCH_PREFIX):]))
-    return sorted(epochs)
-
-
-def read_snapshot(spark: SparkSession, table: str, before_epoch: int | None = None) -> DataFrame | None:
-    """The newest committed version of a snapshot table (older than `before_epoch` if given)."""
-    epochs = [e for e in _committed_epochs(spark, table) if before_epoch is None or e < before_epoch]
-    if not epochs:
-        return None
-    return spark.read.parquet(f"{table}/{_EPOCH_PREFIX}{epochs[-1]:012d}")
-
-
-def _write_snapshot(df: DataFrame, table: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/{_EPOCH_PREFIX}{epoch:012d}")
-
-
-def _merge_into_snapshot(table: str, merge: Callable[[DataFrame, DataFrame | None], DataFrame]):
-    """foreachBatch function writing version `epoch` = merge(batch, newest version before epoch)."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        previous = read_snapshot(batch.sparkSession, table, before_epoch=epoch)
-        _write_snapshot(merge(batch, previous), table, epoch)
-
-    return write
-
-
 def _keep_latest(keys: list[str], order: list[str], values: list[str]):
-    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Merges a batch into a keyed table: the greatest `order` of each key stays."""
+
+    def change(batch: DataFrame, tables: VersionedTables) -> dict[str, DataFrame]:
         rows = batch.select(*keys, *order, *values)
-        if previous is not None:
-            rows = rows.unionByName(previous.select(*keys, *order, *values))
-        return latest_per_key(rows, keys, order, values)
+        return {ROWS: merged(rows, tables, keys, lambda both: latest_per_key(both, keys, order, values))}
 
-    return merge
+    return change
 
 
 # ---- rows stored once --------------------------------------------------------------------
@@ -117,10 +76,10 @@ def read_stored_once(spark: SparkSession, target: str, schema: StructType) -> Da
 
 def start_running_count(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Keep a running row count of the Parquet files landing in `source` (snapshot table `table`)."""
+    """Keep a running row count of the Parquet files landing in `source` in the one-row table `table`."""
     counts = file_stream(spark, source, "parquet", schema).agg(F.count(F.lit(1)).alias("total_rows"))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch: _write_snapshot(batch, table, epoch)
+        each_batch(table, lambda batch, _: {ROWS: batch.withColumn("bucket", F.lit(0))})
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -170,24 +129,18 @@ def start_validate_status(spark: SparkSession, source: str, schema: StructType,
 
 def start_classify_runs(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Maintain every application's current state and verdict in a snapshot table.
+    """Maintain every application's current state and verdict in a keyed table.
 
-    The stateful aggregation keeps the greatest (observed_at, seq, state) per application;
-    each micro-batch's changed applications are merged into the table, so late rows older
-    than the current observation and repeated deliveries change nothing.
+    The table keeps each application's greatest (observed_at, seq), so late rows older than the
+    current observation and repeated deliveries change nothing.
     """
     rows = file_stream(spark, source, "parquet", schema)
-    current = rows.groupBy(*APP_KEY).agg(F.max(F.struct("observed_at", "seq", "state")).alias("_latest")).select(
-        *APP_KEY, "_latest.observed_at", "_latest.seq", "_latest.state"
-    )
-    keep = _keep_latest(APP_KEY, ["observed_at", "seq"], ["state"])
 
-    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-        return keep(batch, previous).withColumn("verdict", verdict("state"))
+    def change(batch: DataFrame, tables: VersionedTables) -> dict[str, DataFrame]:
+        rows = batch.withColumn("verdict", verdict("state"))
+        return _keep_latest(APP_KEY, ["observed_at", "seq"], ["state", "verdict"])(rows, tables)
 
-    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_into_snapshot(table, merge)
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch(table, change))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -196,21 +149,21 @@ def start_latest_state_upsert(spark: SparkSession, source: str, schema: StructTy
     """Upsert streamed status rows into a table keyed by (namespace, name).
 
     A streamed row replaces the stored one only when its (observed_at, seq) is greater; new
-    keys are inserted. Each epoch writes one new table version from the previous one, so a
-    replayed epoch rewrites the same version.
+    keys are inserted. A micro-batch rewrites only the hash buckets it touches, and a replayed one
+    changes nothing.
     """
     rows = file_stream(spark, source, "parquet", schema)
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_into_snapshot(table, _keep_latest(APP_KEY, ["observed_at", "seq"], ["state", "app_uid"]))
+        each_batch(table, _keep_latest(APP_KEY, ["observed_at", "seq"], ["state", "app_uid"]))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def start_completions_per_hour(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
                                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Keep each instance's first completion time, by observed_at, in a snapshot table keyed by app_uid.
+    """Keep each instance's first completion time, by observed_at, in a table keyed by app_uid.
 
-    The snapshot keeps the earliest completion per instance across batches, so rows count by
+    The table keeps the earliest completion per instance across batches, so rows count by
     observed_at however late they arrive.
     """
     rows = file_stream(spark, source, "parquet", schema)
@@ -218,25 +171,17 @@ def start_completions_per_hour(spark: SparkSession, source: str, schema: StructT
         "app_uid", F.col("observed_at").alias("completed_at"), "namespace"
     )
 
-    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-        rows = batch.select("app_uid", "completed_at", "namespace")
-        if previous is not None:
-            rows = rows.unionByName(previous.select("app_uid", "completed_at", "namespace"))
+    def first(rows: DataFrame) -> DataFrame:
         return rows.groupBy("app_uid").agg(F.min(F.struct("completed_at", "namespace")).alias("_f")).select(
             "app_uid", "_f.completed_at", "_f.namespace"
         )
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_into_snapshot(table, merge)
+        each_batch(table, lambda batch, tables: {ROWS: merged(batch, tables, ["app_uid"], first)})
     )
     return _trigger(writer, available_now, interval).start()
 
 
-def utc_hour(ts) -> F.Column:
-    """Start of the UTC hour containing `ts`, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
-
-
 def completions_per_hour(first_completions: DataFrame) -> DataFrame:
     """Count instances per namespace and UTC hour of their first completion."""
     return first_completions.groupBy("namespace", utc_hour(F.col("completed_at")).alias("hour")).agg(

@@ -135,6 +135,34 @@ def test_file_streams_count_fetch_and_export_exactly_once(spark, people_edge, sc
     assert back.exceptAll(people_edge).count() == 0 and people_edge.exceptAll(back).count() == 0
 
 
+def test_tables_stay_current_with_a_new_checkpoint(spark, scratch):
+    """Three runs count 4 rows in the end; a query that starts over then counts all 9 that have landed."""
+    rows = spark.range(9).withColumnRenamed("id", "x")
+    start = lambda checkpoint: streaming.start_running_count(
+        spark, f"{scratch}/in", rows.schema, f"{scratch}/count", f"{scratch}/{checkpoint}").awaitTermination()
+    for part in ("x < 2", "x = 2", "x = 3"):
+        rows.where(part).write.mode("append").parquet(f"{scratch}/in")
+        start("first")
+    assert streaming.read_snapshot(spark, f"{scratch}/count").first().total_rows == 4
+    rows.where("x > 3").write.mode("append").parquet(f"{scratch}/in")
+    start("second")
+    assert streaming.read_snapshot(spark, f"{scratch}/count").first().total_rows == 9
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, scratch):
+    schema = "namespace string, name string, observed_at timestamp, seq long, state string, app_uid long"
+    apps = [("ns", f"app{i}", at(0), i, "RUNNING", i) for i in range(200)]
+    start = lambda: streaming.start_latest_state_upsert(
+        spark, f"{scratch}/in", spark.createDataFrame([], schema).schema, f"{scratch}/latest", f"{scratch}/ck").awaitTermination()
+    for batch in (apps, [("ns", "app7", at(1), 900, "COMPLETED", 7)]):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(f"{scratch}/in")
+        start()
+    buckets = lambda version: [d for d in os.listdir(f"{scratch}/latest/version={version:012d}/rows") if d.startswith("bucket=")]
+    assert len(buckets(0)) == 16 and len(buckets(1)) == 1
+    found = {r.name: r.state for r in streaming.read_snapshot(spark, f"{scratch}/latest").collect()}
+    assert len(found) == 200 and [n for n, state in found.items() if state == "COMPLETED"] == ["app7"]
+
+
 def test_completion_hours_are_utc_in_any_session_time_zone(spark):
     first = spark.createDataFrame(
         [("ns", dt.datetime(2024, 2, 1, 9, 59, 59)), ("ns", dt.datetime(2024, 2, 1, 10, 0, 0))],
