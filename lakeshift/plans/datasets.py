@@ -7,9 +7,11 @@ deduplication of re-delivered files, and exports that read back unchanged.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from lakeshift.sources.csv import read_csv_lossless, write_csv, write_csv_lossle
 from lakeshift.sources.files import read_orc, read_orc_tree, read_parquet
 from lakeshift.sources.literal import from_rows
 from lakeshift.sources.object_store import authenticate_from_env
-from lakeshift.session import load_table, table_path, work_dir
+from lakeshift.session import hadoop_path, load_table, table_path, work_dir
 
 PREVIEW_ROWS = 20
 PREVIEW_ORDER = ("person_id", "loaded_at", "source_path")
@@ -137,18 +139,35 @@ class DatasetFolder:
 
 
 def count_each_dataset(spark: SparkSession, folders: Sequence[DatasetFolder]) -> DataFrame:
-    """One row per folder with its row count, computed in one job (one scan per folder)."""
-    counts = []
+    """One row per folder with its row count, nested folders included; a missing folder is an error.
+
+    All folders of one format are read in a single scan that reads no columns. Rows are counted per file,
+    and each file's count goes to the listed folders above it.
+    """
+    kinds: dict[tuple, list[DatasetFolder]] = {}
     for folder in folders:
-        if folder.fmt == "csv":
-            df = read_csv_lossless(spark, folder.path, folder.schema)
+        kinds.setdefault((folder.fmt, folder.schema.json() if folder.schema else None), []).append(folder)
+    scans = []
+    for (fmt, _), alike in kinds.items():
+        paths = [folder.path for folder in alike]
+        if fmt == "csv":
+            rows = read_csv_lossless(spark, paths, alike[0].schema)
         else:
-            df = spark.read.format(folder.fmt).option("recursiveFileLookup", "true").load(folder.path)
-        counts.append(count_rows(df).select(F.lit(folder.label).alias("dataset"), "total_rows"))
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+            rows = spark.read.format(fmt).option("recursiveFileLookup", "true").load(paths)
+        scans.append(rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n")))
+    files = reduce(DataFrame.unionByName, scans)
+    # Files and folders are compared in the encoded form in which Spark names files.
+    parts = F.split(F.regexp_replace("file", "^file:/+", "file:/"), "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    above = files.select("n", F.explode(above).alias("folder")).groupBy("folder").agg(F.sum("n").alias("n"))
+    listed = spark.createDataFrame([(f.label, _address(spark, f.path)) for f in folders], "dataset string, folder string")
+    return listed.join(above, "folder", "left").select("dataset", F.coalesce("n", F.lit(0)).cast("long").alias("total_rows"))
+
+
+def _address(spark: SparkSession, folder: str) -> str:
+    """The full, encoded address of a folder; local ones begin with a single slash."""
+    path, files = hadoop_path(spark, folder)
+    return re.sub("^file:/+", "file:/", files.makeQualified(path).toUri().toString().rstrip("/"))
 
 
 def dedupe_people_records(people: DataFrame) -> DataFrame:

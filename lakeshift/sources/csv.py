@@ -149,7 +149,7 @@ def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite", **opti
     write_csv(df, path, mode, **{**LOSSLESS_WRITE_OPTIONS, **options})
 
 
-def read_csv_lossless(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_lossless(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV written by `write_csv_lossless`, with the table's schema given up front.
 
     Multi-line parsing reads each file in one task, so parallelism comes from the number of

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.plans import datasets
-from lakeshift.sources import SelfOverwriteError, read_csv_lossless
+from lakeshift.sources import SelfOverwriteError, read_csv_lossless, write_csv_lossless
 from lakeshift.testing import assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -110,3 +110,20 @@ def test_rows_in_nested_folders_are_counted(spark, scratch):
     assert datasets.count_dataset_rows(spark, f"{scratch}/data").first().total_rows == 20
     folder = datasets.DatasetFolder("data", f"{scratch}/data", "parquet")
     assert datasets.count_each_dataset(spark, [folder]).first().total_rows == 20
+
+
+def test_counts_of_many_folders_come_from_one_scan_per_format(spark, people_edge, scratch):
+    root = f"{scratch}/all of%20them"
+    people_edge.write.parquet(f"{root}/a")
+    people_edge.where("id < 4").repartition(3).write.parquet(f"{root}/b/nested/é")
+    people_edge.where("false").write.parquet(f"{root}/empty")
+    people_edge.write.orc(f"{root}/orc")
+    write_csv_lossless(people_edge, f"{root}/csv")
+    folder = datasets.DatasetFolder
+    folders = [folder(n, f"{root}/{n}", "parquet") for n in ("a", "b", "empty")] + [
+        folder("orc", f"{root}/orc/", "orc"), folder("csv", f"{root}/csv", "csv", people_edge.schema), folder("again", f"file://{root}/a", "parquet"),
+    ]
+    counted = datasets.count_each_dataset(spark, folders)
+    n = people_edge.count()
+    assert {r.dataset: r.total_rows for r in counted.collect()} == {"a": n, "b": 3, "empty": 0, "orc": n, "csv": n, "again": n}
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
