@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 BLOB_HOST = "blob.core.windows.net"
+# The host in `abfs(s)` addresses of the same accounts.
+LAKE_HOST = "dfs.core.windows.net"
 
 # Environment variables that hold the storage account name and its key.
 ACCOUNT_NAME_VAR = "AZURE_STORAGE_ACCOUNT_NAME"
@@ -30,14 +32,15 @@ def container_uri(container: str, account: str, path: str = "", secure: bool = T
     return f"{scheme}://{container}@{account}.{BLOB_HOST}/{path.lstrip('/')}"
 
 
-def account_key_property(account: str) -> str:
-    """Hadoop property carrying the key of a storage account."""
-    return f"fs.azure.account.key.{account}.{BLOB_HOST}"
+def account_key_property(account: str, host: str = BLOB_HOST) -> str:
+    """Hadoop property carrying the key of a storage account for addresses with this host."""
+    return f"fs.azure.account.key.{account}.{host}"
 
 
 def authenticate_from_env(spark: SparkSession, env: Mapping[str, str] | None = None) -> str:
     """Give the session the account key found in the environment; returns the account name.
 
+    The key then serves `wasb(s)` and `abfs(s)` addresses of the account.
     Raises MissingCredentialsError naming the unset variable. The key itself is never put in
     a message or a log line.
     """
@@ -47,7 +50,8 @@ def authenticate_from_env(spark: SparkSession, env: Mapping[str, str] | None = N
     missing = [name for name, value in ((ACCOUNT_NAME_VAR, account), (ACCOUNT_KEY_VAR, key)) if not value]
     if missing:
         raise MissingCredentialsError(f"storage credentials not set: {', '.join(missing)}")
-    spark.conf.set(account_key_property(account), key)
+    for host in (BLOB_HOST, LAKE_HOST):
+        spark.conf.set(account_key_property(account, host), key)
     return account
 
 

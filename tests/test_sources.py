@@ -171,6 +171,7 @@ def test_authentication_reads_env_and_never_reveals_the_key(spark):
     account = authenticate_from_env(spark, {"AZURE_STORAGE_ACCOUNT_NAME": "acct", "AZURE_STORAGE_ACCOUNT_KEY": fake_key})
     assert account == "acct"
     assert spark.conf.get(account_key_property("acct")) == fake_key
+    assert spark.conf.get("fs.azure.account.key.acct.dfs.core.windows.net") == fake_key
 
 
 def test_blob_path_takes_the_account_from_the_environment(spark):
