@@ -10,6 +10,8 @@ all shingles of the item. Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +20,34 @@ from lakeshift.session import load_table
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.75
-# A table of at most so many rows of two numbers is sent to every task; a larger one is shuffled.
-BROADCAST_ROWS = 1_000_000
+# A table of at most so many 64-bit values is sent to every task; a larger one is shuffled.
+BROADCAST_VALUES = 4_000_000
+
 
+def _shingles(text: str, widths: Sequence[int] = ()) -> Column:
+    """Hashes of the runs of five words of a text column, and of the runs of as many words as `widths` says.
 
-def _shingles(text: str) -> Column:
-    """Hashes of the runs of five words of a text column; fewer words are one run, and no words none."""
+    Without widths, fewer than five words are one run, and no words none.
+    """
     words = F.filter(F.split(F.lower(F.col(text)), "[ \t-\r]+"), lambda w: w != "")
+    none = F.array().cast("array<bigint>")
 
-    def runs(w: Column) -> Column:
-        each = F.transform(
-            F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-            lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS))),
-        )
-        return F.when(F.size(w) >= SHINGLE_WORDS, each).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
+    def runs(w: Column, n: int) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(n))))
+        return F.when(F.size(w) >= n, each)
+
+    def found(w: Column) -> Column:
+        if widths:
+            return F.concat(*(F.coalesce(runs(w, n), none) for n in (SHINGLE_WORDS, *widths)))
+        return F.coalesce(runs(w, SHINGLE_WORDS), F.when(F.size(w) > 0, F.array(F.xxhash64(w))), none)
 
     # A one-element array binds the words once for all uses.
-    return F.get(F.transform(F.array(words), runs), F.lit(0))
+    return F.get(F.transform(F.array(words), found), F.lit(0))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """`table`, marked for broadcast if its measured row count allows it."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+def _sized(table: DataFrame, values: str = "2") -> DataFrame:
+    """`table`, marked for broadcast if the measured number of values in it allows it; `values` counts those of a row."""
+    return F.broadcast(table) if (table.agg(F.sum(F.expr(values))).first()[0] or 0) <= BROADCAST_VALUES else table
 
 
 def contained_items(
@@ -49,26 +57,31 @@ def contained_items(
     """Pairs of a document and a benchmark item of whose distinct shingles it holds 75 percent or more.
 
     Returns (id_column, item_column, item_shingles, shared_shingles, containment). Words are parted
-    by white space and compared without regard to case. An item with fewer than five words is found
-    only in a document of just those words. Null and empty texts, and rows without an id, are in no
+    by white space and compared without regard to case. An item with fewer than five words is one
+    shingle, found wherever a document holds those words in a row. Null and empty texts, and rows without an id, are in no
     pair. Rows that share an id count as one text each, and the best match is returned once.
     """
     items = written(
-        items.select(F.col(item_column).alias("item"), F.array_distinct(_shingles(item_text_column)).alias("shingles"))
+        items.select(
+            F.col(item_column).alias("item"), F.array_distinct(_shingles(item_text_column)).alias("shingles"),
+            F.size(F.filter(F.split(item_text_column, "[ \t-\r]+"), lambda w: w != "")).alias("n_words"),
+        )
         .where("item IS NOT NULL AND size(shingles) > 0"),
         "benchmark-items",
     )
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    short = [row["n_words"] for row in items.where(F.col("n_words") < SHINGLE_WORDS).select("n_words").distinct().collect()]
+    items = items.drop("n_words")
     # Size classes end at powers of two; all items of a class keep as many values as its largest needs.
     size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles"))))
     kept = (F.floor(size_class * (1 - LEAST_CONTAINED)) + 1).cast("int")
     sketches = written(items.select("item", F.explode(F.slice(F.array_sort("shingles"), 1, kept)).alias("value")), "item-sketches")
 
-    met = docs.select("id", F.explode(_shingles("text")).alias("value")).join(_sized(sketches), "value")
+    met = docs.select("id", F.explode(_shingles("text", short)).alias("value")).join(_sized(sketches), "value")
     pairs = written(met.select("id", "item").distinct(), "possible-leaks")
 
     suspects = docs.join(_sized(pairs.select("id").distinct()), "id", "left_semi")
-    found = suspects.select("id", F.array_distinct(_shingles("text")).alias("held")).join(pairs, "id").join(_sized(items), "item")
+    found = suspects.select("id", F.array_distinct(_shingles("text", short)).alias("held")).join(pairs, "id").join(_sized(items, "size(shingles) + 1"), "item")
     total, shared = F.size("shingles"), F.size(F.array_intersect("shingles", "held"))
     matches = found.select("id", "item", total.alias("item_shingles"), shared.alias("shared_shingles"))
     best = matches.groupBy("id", "item").agg(F.max(F.struct("shared_shingles", "item_shingles")).alias("best"))

@@ -1,21 +1,23 @@
 """Licence notices in texts, by a positional index of rare licence words.
 
-Each notice has a mandatory key phrase. How rare its words are is counted over all documents. A
-text is searched for the two rarest words of every phrase; the places where both stand at the
-right distance are intersected, and only there the whole phrase is compared. Everything runs as
-DataFrame functions, row by row, without a shuffle of texts.
+The index lists where the rare words of each notice stand in it. How rare a word is gets counted over
+all documents. One pass over a text finds the places of its rare licence words. Each place, less the
+word's position in a notice, tells where that notice would begin; places that agree are intersected.
+Only there the mandatory key phrases are compared, and the rest of the notice, most of which must stand
+at its place too. Everything runs as DataFrame functions, row by row, without a shuffle of texts.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.session import load_table
 
-# Label and key phrase of notices, as lower-case words. The first group is always reported on its own.
+# Label and text of notices that are one key phrase, as lower-case words. The first group is always reported on its own.
 BASE_PHRASES = (
     ("mit", "under the mit license"),
     ("apache-2", "apache license version 2"),
@@ -37,6 +39,35 @@ MORE_PHRASES = (
     ("mpl-2", "mozilla public license version 2"),
     ("unlicense", "free and unencumbered software released into the public domain"),
 )
+_GNU_HEADER = (
+    "this program is free software you can redistribute it and or modify it under the terms of the {name} as published by "
+    "the free software foundation either version {version} of the license or at your option any later version"
+)
+# Label, text and key phrases of notices that head the files of a project. Words outside of the key phrases may differ.
+FILE_HEADERS = tuple(
+    (label, _GNU_HEADER.format(name=name, version=version), (name, f"version {version} of the license"))
+    for label, name, version in (
+        ("agpl-3", "gnu affero general public license", "3"),
+        ("gpl-2", "gnu general public license", "2"),
+        ("gpl-3", "gnu general public license", "3"),
+        ("lgpl", "gnu lesser general public license", "2 1"),
+        ("lgpl", "gnu lesser general public license", "3"),
+    )
+) + (
+    (
+        "apache-2",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+        ("apache license version 2 0",),
+    ),
+    (
+        "mpl-2",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+        "distributed with this file you can obtain one at",
+        ("mozilla public license v 2 0",),
+    ),
+)
+# So much of a notice's words must stand at their places.
+LEAST_AGREEING = 0.6
 # Runs of ASCII characters other than letters and digits part words.
 _PARTING = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -58,16 +89,52 @@ def _word_weights(docs: DataFrame, text: str, vocabulary: list[str]) -> dict[str
     return {word: math.log((1 + found.get("", 0)) / (1 + found.get(word, 0))) + 1e-3 for word in vocabulary}
 
 
-def _places(words: Column, phrase: list[str], weights: dict[str, float]) -> Column:
-    """Positions in `words` where the phrase begins."""
-    first, second = sorted(range(len(phrase)), key=lambda i: (-weights[phrase[i]], i))[:2]
+@dataclass(frozen=True)
+class Notice:
+    """A notice's label, words and key phrases; positions count from the first word of the first key phrase."""
+
+    label: str
+    words: tuple[str, ...]
+    keys: tuple[tuple[int, tuple[str, ...]], ...]
+    first: int
+    is_base: bool = False
+
+    @staticmethod
+    def of(label: str, text: str, phrases: tuple[str, ...] = (), is_base: bool = False) -> Notice:
+        words = tuple(text.split())
+        keys = [tuple(phrase.split()) for phrase in phrases or (text,)]
+        starts = [next(i for i in range(len(words)) if words[i: i + len(key)] == key) for key in keys]
+        return Notice(label, words, tuple((start - starts[0], key) for start, key in zip(starts, keys)), starts[0], is_base)
+
+    def postings(self, weights: dict[str, float]) -> list[tuple[str, int]]:
+        """The two rarest words of the key phrases, each with its position."""
+        each = [(word, at + i) for at, key in self.keys for i, word in enumerate(key)]
+        return sorted(each, key=lambda posting: (-weights[posting[0]], posting[1]))[:2]
+
+
+NOTICES = (
+    *(Notice.of(*notice, is_base=True) for notice in BASE_PHRASES),
+    *(Notice.of(*notice) for notice in MORE_PHRASES + FILE_HEADERS),
+)
+
+
+def _places(words: Column, rare: Column, notice: Notice, weights: dict[str, float]) -> Column:
+    """Positions in `words` of the first key phrase of `notice`; `rare` holds the positions of all indexed words."""
+
+    def begins(word: str, at: int) -> Column:
+        return F.transform(F.filter(rare, lambda i: F.get(words, i) == word), lambda i: i - at)
 
-    def starts(offset: int) -> Column:
-        at = F.transform(words, lambda w, i: F.when(w == phrase[offset], i - offset))
-        return F.filter(at, lambda i: i.isNotNull() & (i >= 0))
+    def confirmed(i: Column) -> Column:
+        found = i >= 0
+        for at, key in notice.keys:
+            found &= F.slice(words, F.greatest(i + at, F.lit(0)) + 1, len(key)) == F.array(*map(F.lit, key))
+        if len(notice.words) > len(notice.keys[0][1]):
+            ahead = F.array(*map(F.lit, notice.words))
+            agree = F.filter(F.transform(ahead, lambda word, at: F.get(words, i + at - notice.first) == word), lambda same: same)
+            found &= F.size(agree) >= LEAST_AGREEING * len(notice.words)
+        return found
 
-    wanted = F.array(*map(F.lit, phrase))
-    return F.filter(F.array_intersect(starts(first), starts(second)), lambda i: F.slice(words, i + 1, len(phrase)) == wanted)
+    return F.filter(F.array_intersect(*(begins(*posting) for posting in notice.postings(weights))), confirmed)
 
 
 def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -75,15 +142,16 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns per input row: the id, n_words, n_base (places of the base phrases), first_word and
     last_word (smallest and largest position of those, from 0; null without any), base_labels and
-    labels (of the base phrases, and of all; distinct, sorted, joined by commas, empty without any)
+    labels (of the base phrases, and of all notices; distinct, sorted, joined by commas, empty without any)
     and score: 0 without a notice, and nearer to 1 the rarer the words of the phrases found are.
 
     Null and empty texts have no words. Rows are judged one by one, so repeated rows give repeated
     results, and other columns are ignored.
     """
-    phrases = [(label, phrase.split(), base) for base, group in ((True, BASE_PHRASES), (False, MORE_PHRASES)) for label, phrase in group]
-    weights = _word_weights(docs, text_column, sorted({w for _, phrase, _ in phrases for w in phrase}))
-    rarest = sorted({max(phrase, key=lambda w: (weights[w], w)) for _, phrase, _ in phrases})
+    weights = _word_weights(docs, text_column, sorted({word for notice in NOTICES for _, key in notice.keys for word in key}))
+    postings = [notice.postings(weights) for notice in NOTICES]
+    rarest = sorted({first for (first, _), _ in postings})
+    indexed = sorted({word for posting in postings for word, _ in posting})
     words = F.col("words")
     split = docs.select(F.col(id_column).alias("id"), _words(text_column).alias("words"))
     ahead = F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0)
@@ -93,19 +161,21 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
         # Most texts hold none of the rarest words, and their words are not looked at again.
         F.when(F.arrays_overlap("words", F.array(*map(F.lit, rarest))), words).alias("words"),
     )
-    found = split.select(
+    rare = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(indexed), i)))
+    found = split.withColumn("rare", F.when(words.isNotNull(), rare)).select(
         "id", "ahead", "n_words",
-        *(F.when(words.isNotNull(), _places(words, phrase, weights)).alias(f"places_{i}") for i, (_, phrase, _) in enumerate(phrases)),
+        *(F.when(words.isNotNull(), _places(words, F.col("rare"), notice, weights)).alias(f"places_{i}") for i, notice in enumerate(NOTICES)),
     )
-    is_there = [F.coalesce(F.size(f"places_{i}") > 0, F.lit(False)) for i in range(len(phrases))]
+    is_there = [F.coalesce(F.size(f"places_{i}") > 0, F.lit(False)) for i in range(len(NOTICES))]
 
     def labels(chosen: list[int]) -> Column:
-        named = F.array(*(F.when(is_there[i], F.lit(phrases[i][0])) for i in chosen))
+        named = F.array(*(F.when(is_there[i], F.lit(NOTICES[i].label)) for i in chosen))
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(named))), ",")
 
-    base = [i for i, (_, _, is_base) in enumerate(phrases) if is_base]
+    base = [i for i, notice in enumerate(NOTICES) if notice.is_base]
     starts = F.flatten(F.array(*(F.coalesce(F.col(f"places_{i}"), F.array().cast("array<int>")) for i in base)))
-    weight = sum((F.when(there, sum(weights[w] for w in phrase)).otherwise(0.0) for there, (_, phrase, _) in zip(is_there, phrases)), F.lit(0.0))
+    rarity = [sum(weights[word] for _, key in notice.keys for word in key) for notice in NOTICES]
+    weight = sum((F.when(there, value).otherwise(0.0) for there, value in zip(is_there, rarity)), F.lit(0.0))
     return found.withColumn("starts", starts).select(
         F.col("id").alias(id_column),
         "n_words",
@@ -113,7 +183,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
         (F.array_min("starts") - F.col("ahead")).cast("bigint").alias("first_word"),
         (F.array_max("starts") - F.col("ahead")).cast("bigint").alias("last_word"),
         labels(base).alias("base_labels"),
-        labels(list(range(len(phrases)))).alias("labels"),
+        labels(list(range(len(NOTICES)))).alias("labels"),
         (1 - F.exp(-weight / 4)).alias("score"),
     )
 

@@ -45,13 +45,17 @@ BLOCKS = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("article body div main section td".split())
 # Elements, and words in the names of elements, that mark text beside the article.
-BESIDE = frozenset("aside button dialog footer form head menu nav search select".split())
+BESIDE = frozenset("aside button dialog footer head menu nav search select".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies discussion disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination "
     "popup promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words in the names of elements that hold an article; a header in one of them is the article's own.
+ARTICLE_NAMES = frozenset("article entry hentry post story".split())
+# Elements of the text itself: a name hides one only as a whole class, as their ids come from their words.
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # A path with this share of a host's votes is a usual way to build its pages.
 USUAL_VOTES = 0.2
 # Links up to this share of a container's text are few.
@@ -61,14 +65,27 @@ LEAST_HELD = 0.1
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _holds_article(step: str) -> bool:
+    """Whether an element on a path, written as tag and classes, is made for an article."""
+    tag, *classes = step.split(".")
+    if tag in ("article", "main"):
+        return True
+    return tag not in ("html", "body") and any(word.lower() in ARTICLE_NAMES for name in classes for word in _WORDS.findall(name))
+
+
 def _is_beside(tag: str, path: list[str]) -> bool:
-    return tag in BESIDE or tag == "header" and not any(step.startswith(("article", "main")) for step in path)
+    return tag in BESIDE or tag == "header" and not any(map(_holds_article, path))
 
 
 def _beside_names(tag: str, attributes: str) -> frozenset[str]:
-    """The words in an element's names that mark text beside the article."""
+    """The words in an element's names that mark text beside the article; a form is marked by its kind."""
+    if tag == "form":
+        return frozenset(["form"])
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return frozenset()
+    if tag in TEXT_ELEMENTS:
+        named = _CLASS.search(attributes)
+        return BESIDE_NAMES.intersection((named[1] or named[2] or named[3] or "").lower().split()) if named else frozenset()
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
     return BESIDE_NAMES.intersection(word.lower() for word in _WORDS.findall(names))
 
@@ -136,7 +153,8 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The text blocks of a page outside of what lies beside the article.
 
     Each comes with the paths of the containers around it, outermost first, and its characters in
-    links. A name that most of the page's text lies under is part of the layout and hides nothing.
+    links. A name that most of the page's text lies under is part of the layout and hides nothing, nor
+    does a form around the whole page.
     """
     pieces = list(_pieces(html))
     total, under = 0, defaultdict(int)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from lakeshift.llm.decontamination import contained_items
 from lakeshift.llm.languages import identify_languages
-from lakeshift.llm.licenses import license_notices
+from lakeshift.llm.licenses import BASE_PHRASES, license_notices
 from lakeshift.llm.page_text import _text, extract_main_text
 from lakeshift.llm.toxicity import fit_on, score_toxicity
 
@@ -47,6 +48,17 @@ def test_page_text_is_kept_under_names_of_the_layout():
     assert _text(page, None) == "Head\n\n" + ("long " * 60).strip()
 
 
+def test_page_text_is_kept_in_a_form_around_the_page_and_under_telling_ids():
+    story = "<h1>Head</h1>" + "<p>" + "long " * 60
+    whole = "Head\n\n" + ("long " * 60).strip()
+    assert _text(f'<body><form id="aspnet"><nav>menu</nav><div class="text">{story}</div></form>', None) == whole
+    assert _text(f'<body><div class="text">{story}<form><p>Your name</form></div>', None) == whole
+    named = f'<body><div class="text">{story}<h2 id="related-work">Others</h2><p class="share-price">Rose.<p class="advert">Buy'
+    assert _text(named, None) == whole + "\n\nOthers\n\nRose."
+    headed = f'<body><header><h1>Site</h1></header><div class="post"><header><h1>Head</h1></header><p>{"long " * 60}</div>'
+    assert _text(headed, None) == whole
+
+
 def test_license_places_and_labels(spark):
     rows = [
         (1, "Released UNDER the MIT-license. under the mit license"),
@@ -67,6 +79,44 @@ def test_license_places_and_labels(spark):
     assert all((r.score > 0) == bool(r.labels) and 0 <= r.score <= 1 for r in found)
 
 
+def test_headers_of_source_files_are_labelled(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as "
+        "published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version."
+    )
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"
+    rows = [
+        (1, gnu.format("", 3), "gpl-3"), (2, "/* x\n" + gnu.format("Affero ", 3), "agpl-3"), (3, gnu.format("Lesser ", "2.1"), "lgpl"),
+        (4, gnu.format("", 2), "gpl-2"), (5, mozilla + " with this file, You can obtain one at", "mpl-2"),
+        (6, "The GNU General Public License is long. " + "word " * 8 + "version 3 of the License", ""),
+        (7, "Licensed under the Apache License, Version 2.0 (the License)", "apache-2"), (8, "Mozilla Public License, v. 2.0", ""),
+    ]
+    found = license_notices(spark.createDataFrame(rows, "doc_id bigint, text string, expected string").drop("expected"))
+    assert sorted((r.doc_id, r.labels) for r in found.collect()) == [(i, label) for i, _, label in rows]
+
+
+def _phrase_places(text: str | None) -> tuple:
+    """Word count, number, first and last place of the base phrases, found by comparing at every word."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+    places = [i for _, phrase in BASE_PHRASES for i in range(len(words)) if words[i: i + len(phrase.split())] == phrase.split()]
+    return len(words), len(places), min(places, default=None), max(places, default=None)
+
+
+def test_license_phrases_equal_those_found_word_by_word(spark):
+    rng = random.Random(3)
+    pieces = "under the mit license apache License version 2 cc by nc CC-BY-NC the,the ümit K é".split() + [phrase for _, phrase in BASE_PHRASES]
+    rows = [(i, rng.choice(["", " ", "--"]) + " ".join(rng.choices(pieces, k=rng.randrange(60)))) for i in range(300)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word) for r in found} == {i: _phrase_places(text) for i, text in rows}
+
+
+def test_benchmark_items_of_few_words_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, "a b C d e f g"), (2, "b c"), (3, "c b a"), (4, "x a b c d x"), (5, "a b c d")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "b c"), (2, "A b c d"), (3, "a b c d e"), (4, "q")], "item_id bigint, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contained_items(docs, items).collect())
+    assert found == [(1, 1), (1, 2), (1, 3), (2, 1), (4, 1), (4, 2), (5, 1), (5, 2)]
+
+
 def test_leaks_are_items_with_most_shingles_in_a_document(spark):
     rng = random.Random(2)
     words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
