@@ -29,6 +29,7 @@ from lakeshift.operators.basic import (
 from lakeshift.operators.keyed import latest_per_key
 from lakeshift.sources.csv import read_csv_lossless, write_csv, write_csv_lossless
 from lakeshift.sources.files import read_orc, read_orc_tree, read_parquet
+from lakeshift.sources.folders import write_folder
 from lakeshift.sources.literal import from_rows
 from lakeshift.sources.object_store import authenticate_from_env
 from lakeshift.session import hadoop_path, load_table, table_path, work_dir
@@ -38,6 +39,9 @@ PREVIEW_ORDER = ("person_id", "loaded_at", "source_path")
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 LOOKUP_NAMES = 1000
+# Most records of a file in a sorted dataset, and how many records one task sorts.
+RECORDS_PER_FILE = 100_000
+RECORDS_PER_TASK = 300_000
 _BLOB_SCHEMES = ("wasb://", "wasbs://", "abfs://", "abfss://")
 
 
@@ -170,6 +174,25 @@ def _address(spark: SparkSession, folder: str) -> str:
     return re.sub("^file:/+", "file:/", files.makeQualified(path).toUri().toString().rstrip("/"))
 
 
+def sort_dataset(spark: SparkSession, source: str, target: str, column: str = "name") -> DataFrame:
+    """Copy an ORC dataset into `target` in the order of a text column, and list what range each file holds.
+
+    Returns one row per file with records: file, records, nameless (records without a value), first_name and
+    last_name. Records without a value come first. No file exceeds RECORDS_PER_FILE; a value on more records
+    goes on in the next file. Ties are ordered by a hash of the record, so that one task never has to sort all
+    records of a frequent value. The target's earlier contents are replaced; one that holds the source is refused.
+    """
+    records = read_orc(spark, source, recursiveFileLookup="true")
+    order = [F.col(column).asc_nulls_first(), F.xxhash64(*records.columns)]
+    tasks = max(1, count_rows(records).first()["total_rows"] // RECORDS_PER_TASK)
+    ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    write_folder(ordered, target, "orc", maxRecordsPerFile=str(RECORDS_PER_FILE))
+    return spark.read.schema(records.schema).orc(target).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col(column).isNull()).alias("nameless"),
+        F.min(column).alias("first_name"), F.max(column).alias("last_name"),
+    )
+
+
 def dedupe_people_records(people: DataFrame) -> DataFrame:
     """One record per person_id: the latest load (greatest loaded_at, then source_path)."""
     others = [c for c in people.columns if c not in ("person_id", "loaded_at", "source_path")]

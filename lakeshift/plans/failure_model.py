@@ -26,7 +26,15 @@ from lakeshift.session import load_table, work_dir
 
 CATEGORICAL = [
     "namespace", "app_type", "mode", "spark_version", "policy_type", "image_repo", "file_scheme", "workflow", "task_id",
+    "image", "dag_id", "main_class", "main_application_file", "service_account", "driver_memory", "executor_memory",
 ]
+# Numbers that also enter as categories: any one value may be what makes runs fail.
+COUNTS = {
+    "driver_cores_is": "driver.cores", "executor_cores_is": "executor.cores", "executor_instances_is": "executor.instances",
+    "retries_is": "restart_policy.on_failure_retries", "retry_interval_is": "restart_policy.on_failure_retry_interval",
+    "submission_retries_is": "restart_policy.on_submission_failure_retries",
+    "submission_retry_interval_is": "restart_policy.on_submission_failure_retry_interval",
+}
 NUMERIC = [
     "driver_cores", "driver_memory_mib", "executor_cores", "executor_instances", "executor_memory_mib",
     "allowed_retries", "argument_count", "conf_count", "has_inline_key", "bad_name", "version_mismatch",
@@ -66,6 +74,10 @@ def spec_features(specs: DataFrame) -> DataFrame:
         _category(F.regexp_extract(F.col("main_application_file"), r"^([a-z]+)://", 1)).alias("file_scheme"),
         _category(F.regexp_replace(F.col("dag_id"), r"[0-9]+", "")).alias("workflow"),
         _category(F.col("task_id")).alias("task_id"),
+        *(_category(F.col(c)).alias(c) for c in ("image", "dag_id", "main_class", "main_application_file")),
+        *(_category(F.col(c)).alias(c.replace(".", "_")) for c in ("driver.memory", "executor.memory")),
+        _category(F.col("driver.service_account")).alias("service_account"),
+        *(_category(F.col(c).cast("string")).alias(name) for name, c in COUNTS.items()),
         F.coalesce(resources[0], F.lit(0)).cast("double").alias("driver_cores"),
         F.coalesce(resources[1], F.lit(0.0)).alias("driver_memory_mib"),
         F.coalesce(resources[2], F.lit(0)).cast("double").alias("executor_cores"),
@@ -92,14 +104,20 @@ def labelled_specs(specs: DataFrame, status: DataFrame) -> DataFrame:
 def failure_pipeline() -> Pipeline:
     """Feature hashing and logistic regression over the spec features."""
     return Pipeline(stages=[
-        FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES),
+        FeatureHasher(inputCols=[*CATEGORICAL, *COUNTS, *NUMERIC], outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=PENALTY, elasticNetParam=1.0, maxIter=50),
     ])
 
 
 def train_failure_model(labelled: DataFrame) -> PipelineModel:
-    """Fit the pipeline on labelled specs."""
-    return failure_pipeline().fit(labelled.where(F.col("label").isNotNull()))
+    """Fit the pipeline on labelled specs.
+
+    The model is stored and read back: it then leaves its training summary behind, which holds the session and
+    can't be sent to tasks once an observed export has run in it.
+    """
+    stored = work_dir(labelled.sparkSession, "failure-model")
+    failure_pipeline().fit(labelled.where(F.col("label").isNotNull())).write().save(stored)
+    return PipelineModel.load(stored)
 
 
 def held_out_auc(predictions: DataFrame) -> float:

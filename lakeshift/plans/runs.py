@@ -29,6 +29,32 @@ def _seconds_between(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
+def attribute_status_rows(specs: DataFrame, status: DataFrame) -> DataFrame:
+    """The submission behind every observation that came without its id, with a null id where there is none.
+
+    Returns seq, namespace, name, observed_at, app_uid and submitted_at, once per seq. A submission belongs to
+    the application that its spec names, and to those that observations with its id name, as these may be
+    spelled otherwise. The latest one submitted by the time of the observation is taken.
+    """
+    submissions = specs.where("app_uid IS NOT NULL AND submitted_at IS NOT NULL")
+    columns = ["namespace", "name", "app_uid", "submitted_at"]
+    seen = status.where("app_uid IS NOT NULL").select("namespace", "name", "app_uid").distinct()
+    seen = seen.join(submissions.select("app_uid", "submitted_at").distinct(), "app_uid")
+    belonging = submissions.select(columns).unionByName(seen.select(columns)).where("namespace IS NOT NULL AND name IS NOT NULL").distinct()
+    submitted = belonging.select("namespace", "name", F.col("submitted_at").alias("_t"), F.struct("submitted_at", "app_uid").alias("_submission"))
+    unknown = status.where("app_uid IS NULL").dropDuplicates(["seq"]).select("seq", "namespace", "name", F.col("observed_at").alias("_t"))
+    both = submitted.unionByName(unknown.withColumn("_asks", F.lit(True)), allowMissingColumns=True)
+    order = [F.col("_t"), F.col("_asks").asc_nulls_first()]
+    found = prefix_aggregate(both, APP_KEY, order, F.col("_submission"), "max", out="found").where("_asks")
+    return found.select("seq", "namespace", "name", F.col("_t").alias("observed_at"), "found.app_uid", "found.submitted_at")
+
+
+def fill_status_ids(status: DataFrame, attributed: DataFrame) -> DataFrame:
+    """The status table with the ids that `attribute_status_rows` found filled in; only rows without an id are joined."""
+    unknown = status.where("app_uid IS NULL").drop("app_uid").join(attributed.select("seq", "app_uid"), "seq", "left")
+    return status.where("app_uid IS NOT NULL").unionByName(unknown.select(status.columns))
+
+
 def latest_app_state(status: DataFrame) -> DataFrame:
     """Latest observation of every application: state, observed_at, seq, app_uid."""
     latest = latest_per_key(status, APP_KEY, LATEST_ORDER, ["state", "app_uid"])
@@ -289,6 +315,16 @@ def latest_app_state_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_app_state(_status(spark, root))
 
 
+def attribute_status_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the status table with the found ids, and return what was found."""
+    status = load_table(spark, root, "app_status")
+    found = work_dir(spark, "attributed-status-rows")
+    attribute_status_rows(load_table(spark, root, "app_specs"), status).write.parquet(found)
+    attributed = spark.read.parquet(found)
+    fill_status_ids(status, attributed).write.parquet(work_dir(spark, "status-with-ids"))
+    return attributed
+
+
 def classify_app_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return classify_app_runs(_status(spark, root))
 
@@ -457,3 +493,13 @@ SELECT n.namespace, i.state, count(*) AS runs,
 FROM intervals i JOIN namespaces n ON n.app_uid = i.app_uid
 GROUP BY n.namespace, i.state
 """
+
+ATTRIBUTE_STATUS_ROWS_SQL = """
+WITH belonging AS (
+  SELECT namespace, name, app_uid, submitted_at FROM app_specs
+  UNION SELECT t.namespace, t.name, s.app_uid, s.submitted_at FROM app_status t JOIN app_specs s USING (app_uid)
+), unknown AS (SELECT DISTINCT seq, namespace, name, observed_at FROM app_status WHERE app_uid IS NULL)
+SELECT u.*, b.app_uid, b.submitted_at FROM unknown u
+LEFT JOIN belonging b ON b.namespace = u.namespace AND b.name = u.name AND b.submitted_at <= u.observed_at
+QUALIFY row_number() OVER (PARTITION BY u.seq ORDER BY b.submitted_at DESC NULLS LAST, b.app_uid DESC NULLS LAST) = 1
+"""

@@ -154,8 +154,11 @@ def _as_of(events: DataFrame, probes: DataFrame, keys: list[str], value_name: st
     return scanned.where(F.col("_kind") == 1).drop("_kind", value_name)
 
 
-def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
-    """Replay every watch over the status history on its poll grid.
+def decide_watches(watches: DataFrame, status: DataFrame) -> DataFrame:
+    """Replay every watch that polls at all over the status history on its poll grid.
+
+    Returns watch_id, verdict, decided_at, app_name and state, then ended_at (the deciding poll, or the last
+    one) and app_uid (the submission whose observation gave the watch its state at that poll).
 
     At each poll only observations with observed_at <= poll time are visible. A prefix
     watch follows the smallest visible matching name (a running minimum over names in
@@ -192,7 +195,7 @@ def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
         "namespace",
         "name",
         F.col("observed_at").alias("_t"),
-        F.struct("observed_at", "seq", "state").alias("_observation"),
+        F.struct("observed_at", "seq", "state", "app_uid").alias("_observation"),
     )
     seen = _as_of(
         observations,
@@ -205,7 +208,7 @@ def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
 
     mode = polls.select("_probe", "match_mode", "poll_at")
     judged = mode.join(
-        seen.select("_probe", "name", F.col("latest.state").alias("state"), F.col("latest").isNotNull().alias("visible")),
+        seen.select("_probe", "name", F.col("latest.state").alias("state"), F.col("latest.app_uid").alias("app_uid"), F.col("latest").isNotNull().alias("visible")),
         "_probe",
         "left",
     )
@@ -216,10 +219,10 @@ def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
     judged = judged.withColumn("_decides", F.coalesce(decides & F.col("visible"), F.lit(False)))
     seen_name = F.when(F.col("visible"), F.col("name"))
     per_watch = judged.groupBy(F.col("_probe.watch_id").alias("watch_id")).agg(
-        F.min(F.when(F.col("_decides"), F.struct("poll_at", seen_name.alias("app_name"), "state"))).alias("_first"),
-        F.max(F.struct("poll_at", seen_name.alias("app_name"), F.when(F.col("visible"), state).alias("state"))).alias("_last"),
+        F.min(F.when(F.col("_decides"), F.struct("poll_at", seen_name.alias("app_name"), "state", "app_uid"))).alias("_first"),
+        F.max(F.struct("poll_at", seen_name.alias("app_name"), F.when(F.col("visible"), state).alias("state"), "app_uid")).alias("_last"),
     )
-    decided = per_watch.select(
+    return per_watch.select(
         "watch_id",
         F.when(F.col("_first").isNull(), F.lit("timed_out"))
         .when(F.col("_first.state") == F.lit(SUCCEEDED_STATE), F.lit("succeeded"))
@@ -228,7 +231,14 @@ def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
         F.col("_first.poll_at").alias("decided_at"),
         F.coalesce(F.col("_first.app_name"), F.when(F.col("_first").isNull(), F.col("_last.app_name"))).alias("app_name"),
         F.when(F.col("_first").isNotNull(), F.col("_first.state")).otherwise(F.col("_last.state")).alias("state"),
+        F.coalesce("_first.poll_at", "_last.poll_at").alias("ended_at"),
+        F.when(F.col("_first").isNotNull(), F.col("_first.app_uid")).otherwise(F.col("_last.app_uid")).alias("app_uid"),
     )
+
+
+def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
+    """Verdict of every watch ('succeeded', 'failed' or 'timed_out'), its time, and the application and state it saw."""
+    decided = decide_watches(watches, status)
     every_watch = watches.select("watch_id").distinct()
     return every_watch.join(decided, "watch_id", "left").select(
         "watch_id",
@@ -239,6 +249,30 @@ def await_app_outcome(watches: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def false_sensor_alarms(watches: DataFrame, status: DataFrame) -> DataFrame:
+    """Watches that reported failure or timed out although the run they followed completed later.
+
+    Returns watch_id, dag_id, verdict, app_name, app_uid, gave_up_at (the watch's last poll), completed_at (the
+    run's first 'COMPLETED' observation after it) and seconds_short (the time between them). A later submission
+    of the same name is another run. The next completion comes from one scan back in time over each run's
+    history, so many watches of one run are not paired with all of its observations.
+    """
+    alarms = decide_watches(watches, status).where("verdict <> 'succeeded' AND app_name IS NOT NULL AND app_uid IS NOT NULL")
+    completed = status.where((F.col("state") == SUCCEEDED_STATE) & F.col("app_uid").isNotNull()).select(
+        "app_uid", F.col("observed_at").alias("_t"), F.col("observed_at").alias("_completed")
+    ).distinct()
+    probes = alarms.select("app_uid", F.col("ended_at").alias("_t"), "watch_id", "verdict", "app_name")
+    both = completed.unionByName(probes, allowMissingColumns=True)
+    # A completion at the time of the poll itself is not a later one, so polls come first.
+    backwards = [F.col("_t").desc(), F.col("watch_id").isNull().asc()]
+    late = prefix_aggregate(both, ["app_uid"], backwards, F.col("_completed"), "min", out="completed_at")
+    late = late.where("watch_id IS NOT NULL AND completed_at IS NOT NULL").withColumnRenamed("_t", "gave_up_at")
+    short = (F.unix_micros("completed_at") - F.unix_micros("gave_up_at")) / F.lit(1_000_000.0)
+    return late.join(watches.select("watch_id", "dag_id").distinct(), "watch_id").select(
+        "watch_id", "dag_id", "verdict", "app_name", "app_uid", "gave_up_at", "completed_at", short.alias("seconds_short")
+    )
+
+
 def sensor_outcome_summary(watches: DataFrame, status: DataFrame) -> DataFrame:
     """Per (dag_id, match_mode): number of watches and how many succeeded, failed or timed out."""
     outcomes = await_app_outcome(watches, status)
@@ -296,6 +330,10 @@ def await_app_outcome_job(spark: SparkSession, root: str) -> DataFrame:
     return await_app_outcome(*_tables(spark, root))
 
 
+def false_sensor_alarms_job(spark: SparkSession, root: str) -> DataFrame:
+    return false_sensor_alarms(*_tables(spark, root))
+
+
 def sensor_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return sensor_outcome_summary(*_tables(spark, root))
 
@@ -404,3 +442,20 @@ SELECT w.dag_id, w.match_mode, count(*) AS watches, count(o.decided_at) AS decid
 FROM watches w JOIN outcome o ON o.watch_id = w.watch_id
 GROUP BY w.dag_id, w.match_mode
 """
+
+FALSE_SENSOR_ALARMS_SQL = f"""
+WITH outcome AS ({AWAIT_APP_OUTCOME_SQL}), alarms AS (
+  SELECT w.watch_id, w.dag_id, w.namespace, o.verdict, o.app_name, coalesce(o.decided_at, w.started_at + to_seconds(
+           CASE WHEN w.poke_interval_s > 0 THEN floor(w.timeout_s / w.poke_interval_s)::BIGINT * w.poke_interval_s ELSE 0 END)) AS gave_up_at
+  FROM watches w JOIN outcome o USING (watch_id) WHERE o.verdict <> 'succeeded' AND o.app_name IS NOT NULL
+), followed AS (
+  SELECT a.*, s.app_uid FROM alarms a JOIN app_status s
+  ON s.namespace = a.namespace AND s.name = a.app_name AND s.observed_at <= a.gave_up_at
+  QUALIFY row_number() OVER (PARTITION BY a.watch_id ORDER BY s.observed_at DESC, s.seq DESC) = 1
+), late AS (
+  SELECT f.watch_id, f.dag_id, f.verdict, f.app_name, f.app_uid, f.gave_up_at, min(s.observed_at) AS completed_at
+  FROM followed f JOIN app_status s ON s.app_uid = f.app_uid AND s.state = 'COMPLETED' AND s.observed_at > f.gave_up_at
+  GROUP BY ALL
+)
+SELECT *, (epoch_us(completed_at) - epoch_us(gave_up_at)) / 1e6 AS seconds_short FROM late
+"""

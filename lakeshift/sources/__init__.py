@@ -4,8 +4,6 @@ from lakeshift.sources.csv import (
     LOSSLESS_READ_OPTIONS,
     LOSSLESS_WRITE_OPTIONS,
     NULL_MARKER,
-    SelfOverwriteError,
-    assert_not_input_of,
     read_csv_lossless,
     write_csv,
     write_csv_lossless,
@@ -17,6 +15,7 @@ from lakeshift.sources.files import (
     read_parquet,
     read_partitioned,
 )
+from lakeshift.sources.folders import SelfOverwriteError, assert_not_input_of, write_folder
 from lakeshift.sources.literal import from_rows
 from lakeshift.sources.object_store import (
     MissingCredentialsError,
@@ -46,4 +45,5 @@ __all__ = [
     "read_partitioned",
     "write_csv",
     "write_csv_lossless",
+    "write_folder",
 ]

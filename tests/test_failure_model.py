@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.plans import failure_model
@@ -51,6 +52,25 @@ def test_planted_signal_is_learned_and_held_out_auc_is_high(spark):
     assert model <= 0.5 * baseline
 
 
+@pytest.mark.parametrize("cause", ["main_class", "service_account", "cores"])
+def test_a_spec_column_of_few_values_that_decides_is_learned(spark, cause):
+    # Made-up submissions: those with one value of one column fail, whatever the others hold.
+    rng = random.Random(6)
+    start = dt.datetime(2024, 1, 1)
+    specs, status = [], []
+    for uid in range(1200):
+        chosen = {"main_class": rng.choice("abc"), "service_account": rng.choice("abc"), "cores": rng.choice([1, 2, 3])}
+        specs.append((
+            uid, "default", f"job-{uid}", start, "daily", "submit", "Scala", "cluster", "repo/spark:3.5.1", chosen["main_class"],
+            "local:///app.jar", [], "3.5.1", ("OnFailure", 2, 10, 1, 10), (chosen["cores"], "1g", chosen["service_account"]), (2, 1, "2g"), [], [],
+        ))
+        status.append((uid, start, uid, "FAILED" if chosen[cause] in ("b", 2) else "COMPLETED"))
+    status_df = spark.createDataFrame(status, "app_uid bigint, observed_at timestamp, seq bigint, state string")
+    predictions = failure_model.predict_run_failure(spark.createDataFrame(specs, SPEC_SCHEMA), status_df)
+    model, baseline = log_losses(predictions.where("held_out"))
+    assert model <= 0.5 * baseline
+
+
 def log_losses(predictions):
     """Mean log loss of the model's probabilities and of the plain share of failures."""
     losses = [
