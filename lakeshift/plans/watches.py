@@ -158,7 +158,8 @@ def decide_watches(watches: DataFrame, status: DataFrame) -> DataFrame:
     """Replay every watch that polls at all over the status history on its poll grid.
 
     Returns watch_id, verdict, decided_at, app_name and state, then ended_at (the deciding poll, or the last
-    one) and app_uid (the submission whose observation gave the watch its state at that poll).
+    one) and app_uid (the submission whose observation gave the watch its state at that poll; null if the status
+    table has no such column).
 
     At each poll only observations with observed_at <= poll time are visible. A prefix
     watch follows the smallest visible matching name (a running minimum over names in
@@ -190,12 +191,13 @@ def decide_watches(watches: DataFrame, status: DataFrame) -> DataFrame:
     looked_at = exact_polls.unionByName(followed.where(F.col("name").isNotNull()))
 
     # State of the looked-at application at each poll.
+    app_uid = F.col("app_uid") if "app_uid" in status.columns else F.lit(None).cast("bigint")
     watched_apps = looked_at.select("namespace", "name").distinct()
     observations = status.join(watched_apps, ["namespace", "name"], "left_semi").select(
         "namespace",
         "name",
         F.col("observed_at").alias("_t"),
-        F.struct("observed_at", "seq", "state", "app_uid").alias("_observation"),
+        F.struct("observed_at", "seq", "state", app_uid.alias("app_uid")).alias("_observation"),
     )
     seen = _as_of(
         observations,
