@@ -39,7 +39,11 @@ _SHARED_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-LOSSLESS_WRITE_OPTIONS = dict(_SHARED_OPTIONS)
+# Text parsed across lines can't be split, so one task reads each file whole. A limit on its records keeps
+# that task small, however many rows the task that wrote them had.
+RECORDS_PER_FILE = 100_000
+
+LOSSLESS_WRITE_OPTIONS = {**_SHARED_OPTIONS, "maxRecordsPerFile": str(RECORDS_PER_FILE)}
 LOSSLESS_READ_OPTIONS = {**_SHARED_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -53,7 +57,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str)
 
 
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
-    """Write `df` as CSV that `read_csv_lossless` with the same schema returns unchanged."""
+    """Write `df` as CSV that `read_csv_lossless` with the same schema returns unchanged.
+
+    No file holds more than RECORDS_PER_FILE records; for very long rows, set `maxRecordsPerFile` lower.
+    """
     write_csv(df, path, mode, **{**LOSSLESS_WRITE_OPTIONS, **options})
 
 
@@ -61,6 +68,6 @@ def read_csv_lossless(spark: SparkSession, path: str | list[str], schema: Struct
     """Read CSV written by `write_csv_lossless`, with the table's schema given up front.
 
     Multi-line parsing reads each file in one task, so parallelism comes from the number of
-    part files the export wrote.
+    part files the export wrote, which grows with its rows.
     """
     return spark.read.schema(schema).options(**LOSSLESS_READ_OPTIONS).option("recursiveFileLookup", "true").csv(path)

@@ -96,6 +96,18 @@ def test_default_csv_is_lossy_lossless_csv_round_trips(spark, people_edge, scrat
     assert _multiset(read_csv_lossless(spark, f"{scratch}/lossless", people_edge.schema)) == _multiset(people_edge)
 
 
+def _most_records_in_a_file(csv):
+    return csv.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
+def test_lossless_csv_of_one_large_partition_is_parted_into_small_files(spark, scratch):
+    df = spark.range(0, 250_000, 1, 1).select("id", F.concat(F.lit("two\nlines "), "id").alias("name"))
+    write_csv_lossless(df, f"{scratch}/c")
+    back = read_csv_lossless(spark, f"{scratch}/c", df.schema)
+    assert _most_records_in_a_file(back) == 100_000
+    assert back.count() == 250_000 and back.exceptAll(df).isEmpty()
+
+
 def test_lossless_csv_keeps_microsecond_timestamps_and_empty_strings(spark, scratch):
     ts = dt.datetime(2024, 3, 1, 12, 30, 45, 123456)
     df = spark.createDataFrame([(ts, "", None), (None, "  padded\t", "x")], "t timestamp, a string, b string")
