@@ -82,6 +82,16 @@ def test_count_each_dataset_in_one_job(spark, people_edge, scratch):
     assert read_csv_lossless(spark, f"{scratch}/csv", people_edge.schema).count() == 3
 
 
+@pytest.mark.parametrize("fmt", ["orc", "parquet"])
+def test_converting_one_large_file_gives_small_csv_files(spark, scratch, fmt):
+    rows = spark.range(0, 150_000, 1, 1).select("id", F.col("id").cast("string").alias("name"))
+    rows.write.format(fmt).save(f"{scratch}/source")
+    back = datasets.export_dataset_csv(spark, f"{scratch}/source", f"{scratch}/csv", fmt)
+    sizes = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [50_000, 100_000]
+    assert back.exceptAll(rows).isEmpty()
+
+
 def test_export_rows_seeds_and_writes_default_csv(spark, scratch):
     people = [("Alice", 34), ("Bob", 45), ("Cathy", 29)]
     datasets.export_rows(spark, [("old", 1)], ["name", "age"], f"{scratch}/seed")
