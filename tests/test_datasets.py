@@ -92,6 +92,16 @@ def test_converting_one_large_file_gives_small_csv_files(spark, scratch, fmt):
     assert back.exceptAll(rows).isEmpty()
 
 
+def test_refused_export_of_a_large_file_succeeds_elsewhere_in_small_files(spark, scratch):
+    spark.range(0, 150_000, 1, 1).write.parquet(f"{scratch}/source")
+    table = spark.read.parquet(f"{scratch}/source")
+    with pytest.raises(SelfOverwriteError):
+        datasets.export_csv(table, f"{scratch}/source")
+    back = datasets.export_csv(table, f"{scratch}/elsewhere")
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [50_000, 100_000]
+    assert spark.read.parquet(f"{scratch}/source").exceptAll(back).isEmpty()
+
+
 def test_export_rows_seeds_and_writes_default_csv(spark, scratch):
     people = [("Alice", 34), ("Bob", 45), ("Cathy", 29)]
     datasets.export_rows(spark, [("old", 1)], ["name", "age"], f"{scratch}/seed")
