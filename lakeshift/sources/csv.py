@@ -50,17 +50,15 @@ LOSSLESS_READ_OPTIONS = {**_SHARED_OPTIONS, "multiLine": "true", "mode": "FAILFA
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
     """Write `df` as CSV text with Spark's defaults unless options say otherwise.
 
+    No file holds more than RECORDS_PER_FILE records; for very long rows, set `maxRecordsPerFile` lower.
     The default mode replaces the target's earlier contents once all rows are written; a target that holds
     the table's own input is refused (see `write_folder`).
     """
-    write_folder(df, path, "csv", mode, **options)
+    write_folder(df, path, "csv", mode, **{"maxRecordsPerFile": str(RECORDS_PER_FILE), **options})
 
 
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
-    """Write `df` as CSV that `read_csv_lossless` with the same schema returns unchanged.
-
-    No file holds more than RECORDS_PER_FILE records; for very long rows, set `maxRecordsPerFile` lower.
-    """
+    """Write `df` as CSV that `read_csv_lossless` with the same schema returns unchanged."""
     write_csv(df, path, mode, **{**LOSSLESS_WRITE_OPTIONS, **options})
 
 

@@ -108,6 +108,13 @@ def test_lossless_csv_of_one_large_partition_is_parted_into_small_files(spark, s
     assert back.count() == 250_000 and back.exceptAll(df).isEmpty()
 
 
+def test_default_csv_of_one_large_partition_is_parted_into_small_files(spark, scratch):
+    write_csv(spark.range(0, 250_000, 1, 1), f"{scratch}/c")
+    back = spark.read.schema("id bigint").csv(f"{scratch}/c")
+    assert _most_records_in_a_file(back) == 100_000
+    assert back.count() == 250_000 and back.distinct().count() == 250_000
+
+
 def test_lossless_csv_keeps_microsecond_timestamps_and_empty_strings(spark, scratch):
     ts = dt.datetime(2024, 3, 1, 12, 30, 45, 123456)
     df = spark.createDataFrame([(ts, "", None), (None, "  padded\t", "x")], "t timestamp, a string, b string")
