@@ -35,10 +35,12 @@ END_ID = 2
 NO_DOCUMENT_ID = -(2**63)
 PARTS_SCHEMA = "part int, file string, documents bigint, tokens bigint, id_bytes int"
 
-# How byte-level encodings part a text before they merge bytes, for texts of familiar characters.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Texts with other characters go to the tokenizer whole: some count as numbers or spaces there but not here.
 _UNFAMILIAR = re.compile("[^\\t\\n\\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u0391-\u03ce\u0400-\u0481\u2010-\u2027\u2030-\u205e\u20ac]")
+_LETTERS = "".join(c for c in map(chr, range(0x2100)) if re.match(r"[^\W\d_]", c) and not _UNFAMILIAR.match(c))
+# How byte-level encodings part a text before they merge bytes, for texts of familiar characters. Listed letters
+# are found faster than classes of characters.
+_PIECES = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+")
 _SPACED_WORD = re.compile(r" [^\W\d_]+")
 _CACHED_PIECES = 400_000
 _encoders: dict[str, Encoder] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import zlib
 from collections import Counter
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from lakeshift.llm.sharding import assign_shards, slot_owners, write_shards
 from lakeshift.llm.subwords import Codec, encode_subwords
-from lakeshift.llm.token_files import read_token_files, write_token_files
+from lakeshift.llm.token_files import Encoder, read_token_files, write_token_files
 
 ODD_TEXTS = [
     None, "", " ", "  a  b ", "x▁y ▁", "日本 é\n\n\tz", "\U0001f600a", "a" * 5000 + " b", "\x00 \r\n", "ﬁ ① 12½ a²",
@@ -66,6 +67,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
     assert read_token_files(write_token_files(docs.where("false"), empty, path), empty).count() == 0
 
 
+def test_texts_in_pieces_encode_like_whole_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer, rng = Encoder(path), Tokenizer.from_file(path), random.Random(5)
+    letters = "aAsStTlLrRvVeEmMdD'' \t\n\r  09_.,-~\u00a1\u00b5\u00bf\u00d7\u00e9\u00f7\u024f\u0391\u03a9\u0416\u0481\u2019\u20ac\u00b2\u4e00"
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 30)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), f"<u{encoder.id_bytes}").tolist() == ids, text
+
+
 def test_subwords_decode_to_the_text_and_vary_with_the_key(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     codec, library = Codec(path), SentencePieceProcessor(model_file=path)
