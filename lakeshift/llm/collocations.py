@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.llm.arrays import RangeHashes, Texts, find_words, text_slices
-from lakeshift.llm.tables import shuffles_removed, written
+from lakeshift.llm.tables import written
 from lakeshift.session import load_table
 
 MOST_WORDS = 3
@@ -154,8 +154,7 @@ def _frequent_bits(texts: DataFrame, most_words: int, least_count: int, filter_b
         parts = frequent.groupBy(F.shiftright(place, 6).alias("part")).agg(
             F.bit_or(F.expr("shiftleft(1L, CAST(fingerprint & 63 AS INT))")).alias("bits")
         )
-        with shuffles_removed(texts.sparkSession):
-            parts = parts.toArrow()
+        parts = written(parts, "frequent-bits").toArrow()
         bits.view(np.int64)[parts["part"].to_numpy()] |= parts["bits"].to_numpy()
         shared = context.broadcast(bits)
     return shared

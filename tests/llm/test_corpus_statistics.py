@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,6 +72,19 @@ def test_collocations_equal_counts_by_hand(spark, seed, options):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_counting_phrases_leaves_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_", files.getAllFiles().mkString(" ")))
+    docs = spark.createDataFrame([(i, "one two three", "en") for i in range(20)], "doc_id bigint, text string, lang string")
+    before = shuffled()
+    collocations(docs)
+    for _ in range(50):  # files are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_collocations_name_a_document_that_holds_them(spark):
     docs = spark.createDataFrame([(i, "fish and chips" if i > 3 else "none", "en") for i in range(20)], "doc_id long, text string, lang string")
     assert [(r.phrase, r.a, r.doc_id) for r in collocations(docs).collect()] == [("fish and chips", 16, 4)]
