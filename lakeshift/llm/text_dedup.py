@@ -129,8 +129,10 @@ def _rare_values(sketches: DataFrame) -> DataFrame:
     first value two documents have in common, they cannot have more. `earlier` holds the document's
     values before this one, cut to 32 bits, which tell whether it is the first.
     """
-    values = sketches.select("id", F.explode("sketch").alias("value"))
-    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Dealt out by value once, for the counts as well as for the join with them: counting ids, which are
+    # never null here, keeps both sides alike.
+    values = sketches.select("id", F.explode("sketch").alias("value")).repartition("value")
+    counts = values.groupBy("value").agg(F.count("id").alias("n")).where("n > 1")
     shared = values.join(counts, "value").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("n", "value"))).alias("values")  # SKETCH_SIZE at most
     )
@@ -189,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id", F.col("first.id").alias("a")).agg(F.count(F.lit(1)).alias("n"))
     )
     stars = met.groupBy("id").agg(F.max(F.struct("n", "a"))["a"].alias("a"))
-    stars = written(_confirmed(stars.select("a", F.col("id").alias("b")), docs, leaders), "star-links")
+    stars = written(_confirmed(stars.select("a", F.col("id").alias("b")), docs, known), "star-links")
 
     groups = components(stars)
     index = index.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -212,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where(~F.arrays_overlap("earlier", "x_earlier"))
         .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b"))
     )
-    rest = _confirmed(pairs, docs, leaders)
+    rest = _confirmed(pairs, docs, known)
 
     groups = components(copies.union(stars).union(rest))
     component = F.coalesce("component", "id")

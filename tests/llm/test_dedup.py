@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm.embedding_dedup import caps, code_sizes, near_vectors, turns
 from lakeshift.llm.tables import components
-from lakeshift.llm.text_dedup import near_duplicates
+from lakeshift.llm.text_dedup import _rare_values, near_duplicates
 
 
 def smallest_reachable(ids, links):
@@ -76,6 +76,14 @@ def test_copies_with_text_added_link_with_their_originals(spark):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def test_values_are_dealt_out_once_for_counts_and_join(spark, scratch):
+    row = "id bigint, n_shingles bigint, sketch array<bigint>, parity array<bigint>"
+    spark.createDataFrame([(i, 3, [1, 2, 3 + i], [0] * 8) for i in range(9)], row).write.parquet(f"{scratch}/sketches")
+    index = _rare_values(spark.read.parquet(f"{scratch}/sketches").where("id IS NOT NULL"))
+    assert {(r.value, r.id) for r in index.collect()} <= {(v, i) for v in (1, 2) for i in range(9)}
+    assert re.search(r"ReusedExchange \[id#\d+L?, value#", index._jdf.queryExecution().executedPlan().toString())
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
