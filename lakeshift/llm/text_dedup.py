@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm.arrays import list_column, mix, shingle_hashes, text_slices
-from lakeshift.llm.tables import components, written
+from lakeshift.llm.tables import components, id_map, in_map, not_in_map, written
 from lakeshift.session import load_table
 
 SKETCH_SIZE = 160
@@ -79,7 +79,13 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches, then whose full shingle sets, overlap enough."""
+    """The pairs (a, b) whose sketches, then whose full shingle sets, overlap enough.
+
+    Most documents are in no pair; their sketches and texts are left out before anything is shuffled.
+    """
+    members = lambda pairs: id_map(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    pairs = written(pairs, "pairs")
+    sketches = in_map(sketches, members(pairs))
     side = lambda name: sketches.select(
         F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n_shingles").alias(f"n_{name}")
     )
@@ -92,8 +98,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFr
         .select("a", "b")
     )
     pairs = written(pairs, "likely-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
+    sets = in_map(docs, members(pairs)).mapInArrow(_shingle_sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
     sets = written(sets, "shingle-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     # The set of b joins first: a is the document that many pairs may share, and its set then
@@ -179,8 +184,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = ["n_shingles", "sum1", "sum2"]
     classes = written(known.groupBy(*same).agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n")), "classes")
     copies = classes.where("n > 1").drop("n")
-    copies = known.join(copies, same).select(F.col("class").alias("a"), F.col("id").alias("b")).where("a <> b")
-    leaders = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+    copies = written(known.join(copies, same).select(F.col("class").alias("a"), F.col("id").alias("b")).where("a <> b"), "copies")
+    # A document that is no copy leads its class. Only those that may be copies, by the bit map, are looked up.
+    copied = id_map(copies.select(F.col("b").alias("id")))
+    leaders = not_in_map(known, copied).union(in_map(known, copied).join(classes.select(F.col("class").alias("id")), "id", "left_semi"))
 
     index = written(_rare_values(leaders), "rare-values")
     least_edited = F.max(F.struct("left", "id", "n_shingles", "parity")).alias("first")

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshift.llm import text_dedup
 from lakeshift.llm.embedding_dedup import caps, code_sizes, near_vectors, turns
-from lakeshift.llm.tables import components
+from lakeshift.llm.tables import components, id_map, in_map, not_in_map
 from lakeshift.llm.text_dedup import _rare_values, near_duplicates
 
 
@@ -84,6 +85,34 @@ def test_values_are_dealt_out_once_for_counts_and_join(spark, scratch):
     assert re.search(r"ReusedExchange \[id#\d+L?, value#", index._jdf.queryExecution().executedPlan().toString())
 
 
+def test_texts_are_not_shuffled_to_compare_a_few_pairs(spark, texts, monkeypatch):
+    plans = {}
+
+    def written(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return text_dedup_written(df, label)
+
+    text_dedup_written = text_dedup.written
+    monkeypatch.setattr(text_dedup, "written", written)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "MapInArrow" in plans["shingle-sets"]
+    assert not re.search(r"Exchange hashpartitioning\(id#", plans["shingle-sets"])
+
+
+def test_bit_map_of_ids_misses_none_and_lets_few_others_pass(spark):
+    rows = spark.range(-5000, 5000).union(spark.range(10))
+    ids = id_map(spark.range(-5000, 5000, 7))
+    passed = [r.id for r in in_map(rows, ids).collect()]
+    wanted = [i for i in [*range(-5000, 5000), *range(10)] if (i + 5000) % 7 == 0]
+    assert set(wanted) <= set(passed) and len(wanted) <= len(passed) <= len(wanted) + 10
+    assert sorted(passed + [r.id for r in not_in_map(rows, ids).collect()]) == sorted([*range(-5000, 5000), *range(10)])
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
