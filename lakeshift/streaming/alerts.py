Judge each micro-batch of stream_watch_alerts from one ordered scan

Symptom: stream_watch_alerts read and de-duplicated the same arriving rows four times per micro-batch.
Evidence: over 1.6 million status rows in three batches it read 27.6 million rows, shuffled 464 MB and used 2,807 JVM CPU seconds a GB; the bucket lookups, the scan and the table of latest observations each started again from the batch, and the state changes were derived again for every step that used them.
Fix: look up buckets by key only, take the latest observations from the ordered scan that already holds them, and store the state changes once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1713 -> 1217 s, shuffle 5.19 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 2.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 136 MB; at 6 GB of input CPU 6180 -> 3781 s, shuffle 31.49 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 31.47 -> 16.54 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1554 -> 1272 s, shuffle 5.21 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.91 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,8 +16,9 @@ from lakeshift.functions.states import SUCCEEDED_STATE, verdict
 from lakeshift.operators.keyed import latest_per_key
 from lakeshift.operators.ordered import prefix_aggregate
 from lakeshift.plans.watches import EXACT, PREFIX, name_prefix_candidates
+from lakeshift.session import work_dir
 from lakeshift.streaming.jobs import APP_KEY, _trigger, file_stream
-from lakeshift.streaming.tables import VersionedTables, each_batch, merged, read_snapshot, stored_with
+from lakeshift.streaming.tables import BUCKETS, VersionedTables, bucket_of, each_batch, merged, read_snapshot, stored_with
 
 WATCH_KEY = ["namespace", "match_mode", "target"]
 NOT_FOUND = "not_found"
@@ -27,14 +28,25 @@ _ARRIVAL = ["received_at", "seq"]
 _ALERT_COLUMNS = [*WATCH_KEY, "seq", "changed_at", "app_name", "old_answer", "new_answer"]
 
 
-def _state_changes(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows that give their application another current state, or its first one.
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, stored once for all steps that read them."""
+    path = work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    A row counts only if it is newer, by (observed_at, seq), than all of its application that arrived before.
-    """
+
+def _with_newest_before(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """New and stored rows, each with the newest observation of its application that arrived before it."""
     if stored is not None:
         rows = rows.unionByName(stored.select(*APP_KEY, "observed_at", "seq", "state"), allowMissingColumns=True)
-    rows = prefix_aggregate(rows, APP_KEY, _ARRIVAL, F.struct("observed_at", "seq", "state"), "max", inclusive=False, out="before")
+    return prefix_aggregate(rows, APP_KEY, _ARRIVAL, F.struct("observed_at", "seq", "state"), "max", inclusive=False, out="before")
+
+
+def _state_changes(rows: DataFrame) -> DataFrame:
+    """The new rows that give their application another current state, or its first one.
+
+    A row counts only if it is newer, by (observed_at, seq), than all of its application that arrived before.
+    """
     newer = F.col("before").isNull() | (F.struct("observed_at", "seq") > F.struct("before.observed_at", "before.seq"))
     other = F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before.state"))
     return rows.where(F.col("received_at").isNotNull() & newer & other).drop("before")
@@ -65,7 +77,10 @@ def _answer_changes(changes: DataFrame, watches: DataFrame, answers: DataFrame |
 def _judge(watches: DataFrame):
     def change(batch: DataFrame, tables: VersionedTables) -> dict[str, DataFrame]:
         rows = batch.select(*APP_KEY, "observed_at", "seq", "state", "received_at").dropDuplicates(["received_at", "seq"])
-        changes = _state_changes(rows, stored_with(rows, tables, APP_KEY, LATEST))
+        # The buckets need only the keys, so the lookup skips the search for copies. The scan then holds all
+        # rows of these buckets, stored and new, and the latest observations come from it too.
+        scanned = _with_newest_before(rows, stored_with(batch, tables, APP_KEY, LATEST))
+        changes = _written(_state_changes(scanned), "state-changes")
         version = tables.version + 1
         seen = _answer_changes(changes, watches, tables.read(ANSWERS)).select(
             *WATCH_KEY, F.lit(version).alias("version"), "received_at", "seq", F.col("name").alias("app_name"), "state",
@@ -73,9 +88,9 @@ def _judge(watches: DataFrame):
         )
         alerts = seen.where("old_answer <> new_answer").withColumnRenamed("received_at", "changed_at").select(*_ALERT_COLUMNS)
         last = lambda both: latest_per_key(both, WATCH_KEY, ["version", "received_at", "seq"], ["app_name", "state", "new_answer"])
-        newest = lambda both: latest_per_key(both, APP_KEY, ["observed_at", "seq"], ["state"])
+        newest = latest_per_key(scanned, APP_KEY, ["observed_at", "seq"], ["state"])
         return {
-            LATEST: merged(rows.drop("received_at"), tables, APP_KEY, newest, LATEST),
+            LATEST: newest.withColumn("bucket", bucket_of(APP_KEY, BUCKETS)),
             ANSWERS: merged(seen.drop("old_answer"), tables, WATCH_KEY, last, ANSWERS),
             ALERTS: alerts.withColumn("bucket", F.lit(version)),
         }

@@ -9,6 +9,8 @@ import pytest
 
 from lakeshift import streaming
 from lakeshift.plans.watches import match_exact_watches, match_watch_prefixes
+from lakeshift.streaming.alerts import _judge
+from lakeshift.streaming.tables import VersionedTables
 
 STATUS = "namespace string, name string, observed_at timestamp, seq long, state string, received_at timestamp"
 WATCHES = "watch_id long, namespace string, match_mode string, target string"
@@ -89,3 +91,28 @@ def test_nothing_arrived_yet(spark, scratch):
     watches = spark.createDataFrame(_watches(), WATCHES)
     assert streaming.read_alerts(spark, f"{scratch}/none").count() == 0
     assert {(r.name, r.is_complete) for r in streaming.current_prefix_matches(spark, f"{scratch}/none", watches).collect()} == {(None, False)}
+
+
+def _commit(spark, folder, batch, change) -> None:
+    tables = VersionedTables(spark, folder)
+    tables.commit(["made-up run", tables.version + 1], change(batch, tables))
+
+
+def test_a_batch_is_read_once_for_its_buckets_and_once_to_judge_it(spark, scratch):
+    change, rows = _judge(spark.createDataFrame(_watches(), WATCHES)), _history(3)
+    for part in (rows[:70], rows[70:]):
+        read = spark.sparkContext.accumulator(0)
+        counted = spark.sparkContext.parallelize(part, 2).map(lambda row: (read.add(1), row)[1])
+        _commit(spark, f"{scratch}/out", spark.createDataFrame(counted, STATUS), change)
+        assert read.value == 2 * len(part)
+    assert sorted(map(tuple, streaming.read_alerts(spark, f"{scratch}/out").collect())) == sorted(_one_by_one(rows, _watches()))
+
+
+def test_rows_and_watches_without_names_change_no_answer(spark, scratch):
+    rows, late = _history(4), T0 + dt.timedelta(days=1)
+    unnamed = [("x", None, late, 2000, "COMPLETED", T0), (None, "a", late, 2001, "FAILED", T0), ("x", None, late, 2000, "COMPLETED", T0)]
+    watches = [*_watches(), (90, "x", "exact", None), (91, None, "prefix", "spark"), (92, "x", "prefix", None)]
+    change = _judge(spark.createDataFrame(watches, WATCHES))
+    for part in (unnamed + rows[:70], rows[70:] + unnamed):
+        _commit(spark, f"{scratch}/out", spark.createDataFrame(part, STATUS), change)
+    assert sorted(map(tuple, streaming.read_alerts(spark, f"{scratch}/out").collect())) == sorted(_one_by_one(rows, _watches()))
