Leave out names that no watch follows early in stream_match_watches

Symptom: stream_match_watches ordered every name under each watched prefix again with every micro-batch, and read the result six times.
Evidence: over 1.6 million status rows in three batches it read 21.9 million rows, shuffled 321 MB, planned 74 exchanges and used 2,278 JVM CPU seconds a GB; the changes of answers were derived again for the bucket lookup, the answers and the alerts.
Fix: once a prefix follows a name, drop larger names before the ordered scan, and store the changes of answers once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1679 -> 1304 s, shuffle 5.20 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 136 MB; at 6 GB of input CPU 5977 -> 3626 s, shuffle 31.50 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 31.34 -> 16.48 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1754 -> 1238 s, shuffle 5.21 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.90 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -34,8 +34,8 @@ def _names(status: DataFrame) -> DataFrame:
 def name_prefix_candidates(names: DataFrame, prefixes: DataFrame) -> DataFrame:
     """(namespace, prefix, name, ...) for every name of `names` starting with a prefix of `prefixes`.
 
-    `names` carries namespace and name (plus any extra columns, kept); `prefixes` carries
-    namespace and prefix.
+    `names` carries namespace and name, `prefixes` carries namespace and prefix; extra columns
+    of both are kept.
     """
     prefixes = prefixes.distinct()
     lengths = prefixes.groupBy("namespace").agg(F.collect_set(F.length("prefix")).alias("_lengths"))

@@ -56,12 +56,17 @@ def _answer_changes(changes: DataFrame, watches: DataFrame, answers: DataFrame |
     """One row for each change of state that a watch can see, with the watch's answers before and after.
 
     A prefix watch follows the smallest name that has arrived, so only changes of a name no greater than
-    all earlier ones under its prefix matter to it.
+    all earlier ones under its prefix matter to it. Names above the one it already follows are left out early.
     """
     exact = watches.where(F.col("match_mode") == EXACT).select(*WATCH_KEY).distinct()
     exact = changes.join(exact.withColumn("name", F.col("target")), APP_KEY)
     prefixes = watches.where(F.col("match_mode") == PREFIX).select("namespace", F.col("target").alias("prefix")).distinct()
+    if answers is not None:
+        following = answers.where(F.col("match_mode") == PREFIX).select("namespace", F.col("target").alias("prefix"), F.col("app_name").alias("follows"))
+        prefixes = prefixes.join(following, ["namespace", "prefix"], "left")
     prefix = name_prefix_candidates(changes, prefixes).withColumnRenamed("prefix", "target").withColumn("match_mode", F.lit(PREFIX))
+    if answers is not None:
+        prefix = prefix.where("follows IS NULL OR name <= follows").drop("follows")
     seen = exact.unionByName(prefix)
     if answers is not None:
         stored = answers.select(*WATCH_KEY, F.col("app_name").alias("name"), "state")
@@ -86,6 +91,7 @@ def _judge(watches: DataFrame):
             *WATCH_KEY, F.lit(version).alias("version"), "received_at", "seq", F.col("name").alias("app_name"), "state",
             "old_answer", "new_answer",
         )
+        seen = _written(seen, "answer-changes")
         alerts = seen.where("old_answer <> new_answer").withColumnRenamed("received_at", "changed_at").select(*_ALERT_COLUMNS)
         last = lambda both: latest_per_key(both, WATCH_KEY, ["version", "received_at", "seq"], ["app_name", "state", "new_answer"])
         newest = latest_per_key(scanned, APP_KEY, ["observed_at", "seq"], ["state"])

@@ -9,6 +9,7 @@ import pytest
 
 from lakeshift import streaming
 from lakeshift.plans.watches import match_exact_watches, match_watch_prefixes
+from lakeshift.streaming import alerts
 from lakeshift.streaming.alerts import _judge
 from lakeshift.streaming.tables import VersionedTables
 
@@ -116,3 +117,24 @@ def test_rows_and_watches_without_names_change_no_answer(spark, scratch):
     for part in (unnamed + rows[:70], rows[70:] + unnamed):
         _commit(spark, f"{scratch}/out", spark.createDataFrame(part, STATUS), change)
     assert sorted(map(tuple, streaming.read_alerts(spark, f"{scratch}/out").collect())) == sorted(_one_by_one(rows, _watches()))
+
+
+def test_names_above_the_followed_one_are_left_out_early(spark, scratch, monkeypatch):
+    scanned = []
+
+    def counted(rows, keys, *args, **options):
+        if keys == alerts.WATCH_KEY:
+            scanned.append(rows.where("received_at IS NOT NULL").count())
+        return prefix_aggregate(rows, keys, *args, **options)
+
+    prefix_aggregate = alerts.prefix_aggregate
+    monkeypatch.setattr(alerts, "prefix_aggregate", counted)
+    change = _judge(spark.createDataFrame([(1, "x", "prefix", "run-")], WATCHES))
+    minute = lambda n: T0 + dt.timedelta(minutes=n)
+    row = lambda seq, name, state: ("x", name, minute(seq), seq, state, minute(seq))
+    _commit(spark, f"{scratch}/out", spark.createDataFrame([row(1, "run-5", "RUNNING")], STATUS), change)
+    later = [row(10 + i, f"run-{i}", "RUNNING") for i in range(6, 10)] + [row(30, "run-5", "COMPLETED"), row(31, "run-4", "RUNNING")]
+    _commit(spark, f"{scratch}/out", spark.createDataFrame(later, STATUS), change)
+    assert scanned == [1, 2]
+    found = sorted((r.seq, r.app_name, r.new_answer) for r in streaming.read_alerts(spark, f"{scratch}/out").collect())
+    assert found == [(1, "run-5", "pending"), (30, "run-5", "succeeded"), (31, "run-4", "pending")]
